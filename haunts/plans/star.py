@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -159,10 +160,14 @@ def build_star(sources: Mapping[str, DataFrame]) -> Star:
     missing = [t for t in SOURCE_ORDER if t not in sources]
     if missing:
         raise SourceError(f"missing source table(s): {', '.join(missing)}")
-    users = materialize(dim_users(sources["users"]), "users")
-    content = materialize(dim_content(sources["contents"]), "content")
-    places = materialize(dim_places(sources["places"]), "places")
-    prop = materialize(dim_property(sources["property_mapping"]), "property")
+    # The four dimensions are independent; their Spark jobs run side by side.
+    builds = {"users": (dim_users, "users"), "content": (dim_content, "contents"),
+              "places": (dim_places, "places"), "property": (dim_property, "property_mapping")}
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(lambda f=f, t=t, n=name: materialize(f(sources[t]), n))
+                   for name, (f, t) in builds.items()}
+        dims = {name: fut.result() for name, fut in futures.items()}
+    users, content, places, prop = dims["users"], dims["content"], dims["places"], dims["property"]
     rows = fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
                      users, content, places, prop)
     numbered = number_rows(rows, FACT_ORDER, name="fact")
