@@ -32,14 +32,18 @@ def _ntz(*cols: str) -> list:
     return [utc_wall_clock(c).alias(c) for c in cols]
 
 
-def dim_users(users: DataFrame) -> DataFrame:
-    """Users dimension: latest row per source id; names, gender and provider dropped."""
+def user_rows(users: DataFrame) -> DataFrame:
+    """Users dimension rows without ids: latest row per source id."""
     latest = latest_per_key(
         users.select("id", "email", "display_name", "avatar_url", "found_us_source", "created_at", "updated_at"),
         ["id"])
-    dim = latest.select(F.col("id").alias("source_user_id"), "email", "display_name", "avatar_url",
-                        "found_us_source", *_ntz("created_at", "updated_at"))
-    return number_rows(dim, ["source_user_id"], name="dim_users")
+    return latest.select(F.col("id").alias("source_user_id"), "email", "display_name", "avatar_url",
+                         "found_us_source", *_ntz("created_at", "updated_at"))
+
+
+def dim_users(users: DataFrame) -> DataFrame:
+    """Users dimension: latest row per source id; names, gender and provider dropped."""
+    return number_rows(user_rows(users), ["source_user_id"], name="dim_users")
 
 
 def dim_content(contents: DataFrame) -> DataFrame:

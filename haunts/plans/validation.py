@@ -329,3 +329,42 @@ GROUP BY 1, 2"""
 TIME_ORDER_VIOLATIONS_SQL = """
 SELECT place_id, property_id, start_at, end_at, count(*) AS rows FROM place_properties
 WHERE end_at < start_at GROUP BY 1, 2, 3, 4"""
+
+
+def _validate_sources_sql() -> str:
+    parts = []
+    for t in SOURCE_ORDER:
+        spec = SOURCES[t]
+        rules = {"not_null": " OR ".join(f"{c} IS NULL" for c in spec.required)}
+        dup = []
+        for key in spec.keys:
+            k = ", ".join(key)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            dup.append(f"(({k}) IN (SELECT ({k}) FROM {t} WHERE {nn} GROUP BY {k} HAVING count(*) > 1))")
+        rules["duplicate_key"] = " OR ".join(dup)
+        if spec.foreign_keys:
+            rules["orphan"] = " OR ".join(
+                f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))"
+                for c, p, pc in spec.foreign_keys)
+        if t == "users":
+            rules["allowed_value"] = f"found_us_source NOT IN ({', '.join(repr(v) for v in FOUND_US_SOURCES)})"
+            rules["email_format"] = (
+                "NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}', 'i')")
+        if t == "places":
+            rules["coordinates"] = ("NOT ((latitude IS NULL AND longitude IS NULL) OR "
+                                    "(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180))")
+            rules["rating_range"] = "NOT (rating BETWEEN 0 AND 5)"
+            rules["length"] = "length(country_code) > 2"
+        if t == "property_mapping":
+            rules["allowed_value"] = f"category_type NOT IN ({', '.join(repr(v) for v in CATEGORY_TYPES)})"
+            rules["length"] = "NOT (length(emoji) BETWEEN 1 AND 8)"
+        if t == "place_properties":
+            rules["rank_range"] = "NOT (rank > 0)"
+            rules["time_order"] = "end_at < start_at"
+        for r, cond in rules.items():
+            parts.append(f"SELECT '{t}' AS table_name, '{r}' AS rule, count(*) FILTER (WHERE coalesce({cond}, false))"
+                         f" AS violations FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+VALIDATE_SOURCES_SQL = _validate_sources_sql()
