@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.operators.numbering import number_rows
-from haunts.plans.star import Star, load_star, user_rows
+from haunts.plans.star import STAR_SQL, Star, load_star, user_rows
 from haunts.plans.validation import validate_star
 from haunts.session import fresh_dir, materialize
 from haunts.sources.schemas import SOURCES, STAR_ORDER
@@ -200,3 +200,34 @@ def delete_places_set_null_job(spark: SparkSession, source_dir: str, country: st
         n(before["interactions"]).alias("facts_before"), n(after["interactions"]).alias("facts_after"),
         n_null(before["interactions"]).alias("null_place_before"),
         n_null(after["interactions"]).alias("null_place_after"))
+
+
+# Reference SQL (DuckDB) over the seven source tables, on the star's common
+# table expressions.
+
+
+REFRESH_WAREHOUSE_SQL = STAR_SQL + """
+SELECT 'users' AS table_name, count(*) AS row_count FROM dim_users
+UNION ALL SELECT 'content', count(*) FROM dim_content
+UNION ALL SELECT 'places', count(*) FROM dim_places
+UNION ALL SELECT 'property', count(*) FROM dim_property
+UNION ALL SELECT 'interactions', count(*) FROM fact"""
+
+IMPORT_STAR_TABLES_SQL = REFRESH_WAREHOUSE_SQL
+
+DELETE_USERS_CASCADE_SQL = STAR_SQL + """,
+doomed AS (SELECT id FROM dim_users WHERE created_at < TIMESTAMP '2022-07-01 00:00:00')
+SELECT 'users' AS table_name, (SELECT count(*) FROM dim_users) AS rows_before,
+       (SELECT count(*) FROM dim_users WHERE id NOT IN (SELECT id FROM doomed)) AS rows_after
+UNION ALL
+SELECT 'interactions', (SELECT count(*) FROM fact),
+       (SELECT count(*) FROM fact WHERE user_key NOT IN (SELECT id FROM doomed))"""
+
+DELETE_PLACES_SET_NULL_SQL = STAR_SQL + """,
+doomed AS (SELECT id FROM dim_places WHERE country_code = 'FR')
+SELECT (SELECT count(*) FROM dim_places) AS places_before,
+       (SELECT count(*) FROM dim_places WHERE id NOT IN (SELECT id FROM doomed)) AS places_after,
+       (SELECT count(*) FROM fact) AS facts_before, (SELECT count(*) FROM fact) AS facts_after,
+       (SELECT count(*) FROM fact WHERE place_key IS NULL) AS null_place_before,
+       (SELECT count(*) FROM fact WHERE place_key IS NULL OR place_key IN (SELECT id FROM doomed))
+         AS null_place_after"""

@@ -115,3 +115,8 @@ def scan_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = scan_sources(spark, source_dir, require_rows=True)
     return table_row_counts(tables)
+
+
+# Reference SQL (DuckDB): stored rows per source table.
+SCAN_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_ORDER)
