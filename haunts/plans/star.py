@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from haunts.functions.columns import utc_wall_clock
 from haunts.operators.dedup import latest_per_key
 from haunts.operators.numbering import number_rows
-from haunts.session import materialize
+from haunts.session import materialize, side_by_side
 from haunts.sources.schemas import SOURCE_ORDER
 from haunts.sources.tables import SourceError, scan_sources
 
@@ -167,10 +166,8 @@ def build_star(sources: Mapping[str, DataFrame]) -> Star:
     # The four dimensions are independent; their Spark jobs run side by side.
     builds = {"users": (dim_users, "users"), "content": (dim_content, "contents"),
               "places": (dim_places, "places"), "property": (dim_property, "property_mapping")}
-    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        futures = {name: pool.submit(lambda f=f, t=t, n=name: materialize(f(sources[t]), n))
-                   for name, (f, t) in builds.items()}
-        dims = {name: fut.result() for name, fut in futures.items()}
+    dims = side_by_side({name: (lambda f=f, t=t, n=name: materialize(f(sources[t]), n))
+                         for name, (f, t) in builds.items()})
     users, content, places, prop = dims["users"], dims["content"], dims["places"], dims["property"]
     rows = fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
                      users, content, places, prop)

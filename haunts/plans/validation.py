@@ -24,7 +24,7 @@ from haunts.operators.checks import (
     violating_groups,
     whole_match,
 )
-from haunts.session import fresh_dir
+from haunts.session import fresh_dir, side_by_side
 from haunts.sources.schemas import (
     CATEGORY_TYPES,
     EMAIL_PATTERN,
@@ -161,8 +161,7 @@ def validate_sources(tables: Mapping[str, DataFrame], out_dir: str | None = None
     table's flags are computed once and written before both outputs read
     them.
     """
-    counts = []
-    for name in SOURCE_ORDER:
+    def one(name: str) -> DataFrame:
         flagged, rules = _row_rules(tables, name)
         spark = flagged.sparkSession
         if out_dir is not None:
@@ -178,10 +177,13 @@ def validate_sources(tables: Mapping[str, DataFrame], out_dir: str | None = None
             ok = reduce(lambda a, b: a & b, [~F.col("_rules")[r] for r in rules])
             flagged.where(ok).select(*cols).write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
         agg = flagged.agg(*[F.count_if(F.col("_rules")[r]).alias(r) for r in rules])
-        counts.append(agg.select(F.explode(F.array(*[
+        return agg.select(F.explode(F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
-            for r in rules])).alias("s")).select("s.*"))
-    return _union(counts)
+            for r in rules])).alias("s")).select("s.*")
+
+    # The seven tables are independent; with an output folder their writes run side by side.
+    counts = side_by_side({name: (lambda n=name: one(n)) for name in SOURCE_ORDER})
+    return _union([counts[name] for name in SOURCE_ORDER])
 
 
 def validate_star(star_tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from haunts.operators.numbering import number_rows
 from haunts.plans.star import STAR_SQL, Star, load_star, user_rows
 from haunts.plans.validation import validate_star
-from haunts.session import fresh_dir, materialize
+from haunts.session import fresh_dir, materialize, side_by_side
 from haunts.sources.schemas import SOURCES, STAR_ORDER
 from haunts.sources.sinks import manifest, publish, read_version, version_paths
 
@@ -52,11 +53,10 @@ def import_star_tables(tables: Mapping[str, DataFrame], database: str, location:
     spark = next(iter(tables.values())).sparkSession
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
-    parts = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-        parts.append(spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count"))
+    side_by_side({name: (lambda df=df, name=name: df.write.mode("overwrite").format("parquet")
+                         .saveAsTable(f"`{database}`.`{name}`")) for name, df in tables.items()})
+    parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -146,30 +146,45 @@ def fill_save_defaults(saves: DataFrame, clock: dt.datetime) -> DataFrame:
 # Jobs over a folder of source tables. Published versions go to a fresh
 # folder under the shared work folder.
 
+_PUBLISHED: dict[int, tuple[str, str]] = {}
+_LOCK = threading.Lock()
+
+
+def published(star: Star) -> tuple[str, str]:
+    """(root, version) of the refresh of ``star``, published once per star.
+
+    Copies, checks and deletes start from this version; deletes add newer
+    versions under the same root without touching it.
+    """
+    with _LOCK:
+        hit = _PUBLISHED.get(id(star))
+        if hit is None:
+            root = fresh_dir(star.users.sparkSession, "warehouse")
+            hit = (root, refresh_warehouse(star, root))
+            _PUBLISHED[id(star)] = hit
+        return hit
+
 def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_dir(spark, "warehouse")
     return table_counts(spark, refresh_warehouse(load_star(spark, source_dir), root))
 
 
 def import_star_tables_job(spark: SparkSession, source_dir: str, database: str = "haunts_analytics") -> DataFrame:
-    root = fresh_dir(spark, "warehouse")
-    version = refresh_warehouse(load_star(spark, source_dir), root)
+    root, version = published(load_star(spark, source_dir))
     tables = read_version(spark, version)
     counts = import_star_tables({n: tables[n] for n in STAR_ORDER}, database, location=f"{root}/{database}.db")
     return materialize(counts, "import_counts")
 
 
 def validate_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "warehouse")
-    version = refresh_warehouse(load_star(spark, source_dir), root)
+    _, version = published(load_star(spark, source_dir))
     return validate_star(read_version(spark, version))
 
 
 def delete_users_cascade_job(spark: SparkSession, source_dir: str,
                              signed_up_before: str = "2022-07-01 00:00:00") -> DataFrame:
     """Delete users who signed up before the cutoff (UTC wall clock) and their facts."""
-    root = fresh_dir(spark, "warehouse")
-    v1 = refresh_warehouse(load_star(spark, source_dir), root)
+    root, v1 = published(load_star(spark, source_dir))
     before = read_version(spark, v1)
     doomed = before["users"].where(F.col("created_at") < F.lit(signed_up_before).cast("timestamp_ntz"))
     v2 = apply_delete(spark, root, v1, delete_users_cascade(before, doomed))
@@ -182,8 +197,7 @@ def delete_users_cascade_job(spark: SparkSession, source_dir: str,
 
 def delete_places_set_null_job(spark: SparkSession, source_dir: str, country: str = "FR") -> DataFrame:
     """Delete the places of one country code and clear their facts' place key."""
-    root = fresh_dir(spark, "warehouse")
-    v1 = refresh_warehouse(load_star(spark, source_dir), root)
+    root, v1 = published(load_star(spark, source_dir))
     before = read_version(spark, v1)
     doomed = before["places"].where(F.col("country_code") == country)
     v2 = apply_delete(spark, root, v1, delete_places_set_null(before, doomed))

@@ -10,9 +10,14 @@ recomputation of its tasks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -51,3 +56,16 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def side_by_side(actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from separate threads so their jobs share the cluster.
+
+    Spark schedules jobs submitted from several threads concurrently; small
+    independent writes then overlap instead of running one after another.
+    """
+    if len(actions) <= 1:
+        return {k: f() for k, f in actions.items()}
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = {k: pool.submit(f) for k, f in actions.items()}
+        return {k: fut.result() for k, fut in futures.items()}

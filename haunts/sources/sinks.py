@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haunts.session import side_by_side
 from haunts.sources.schemas import STAR, STAR_ORDER
 
 
@@ -70,16 +71,16 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame | str
         if isinstance(t, DataFrame) and name in STAR:
             check_columns(t, name, STAR[name].columns)
     version = new_version(root)
-    paths = {}
+    paths = {name: t for name, t in tables.items() if name in expected and isinstance(t, str)}
+    writes = {}
     for name in expected:
         t = tables[name]
         if isinstance(t, DataFrame):
             cols = STAR[name].columns if name in STAR else t.columns
             path = f"{version}/{name}"
-            t.select(*cols).write.mode("error").parquet(path)
+            writes[name] = (lambda t=t, cols=cols, path=path: t.select(*cols).write.mode("error").parquet(path))
             paths[name] = path
-        else:
-            paths[name] = t
+    side_by_side(writes)
     written = {name: spark.read.parquet(p) for name, p in paths.items()}
     if check is not None:
         check(written)
