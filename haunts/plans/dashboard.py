@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haunts.functions.columns import month_index, month_label, percent_half_even
+from haunts.operators.joins import skew_safe_join
 from haunts.plans.star import STAR_SQL, Star, load_star
 
 POWER_SAVES = 100
@@ -84,16 +85,22 @@ def segment_of(saves: Column, casual: int = CASUAL_SAVES, power: int = POWER_SAV
             .otherwise(F.lit("New User")))
 
 
+def trailing_window(df: DataFrame, days: int, as_of: dt.datetime, column: str = "created_at") -> DataFrame:
+    """Rows at or after ``as_of`` minus ``days`` (UTC wall clock); later rows are kept too.
+
+    The bound is a literal, so it reaches the Parquet scan as a pushed filter.
+    """
+    cutoff = (as_of - dt.timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return df.where(F.col(column) >= F.lit(cutoff).cast("timestamp_ntz"))
+
+
 def user_segments(star: Star, days: int | None = None, as_of: dt.datetime = AS_OF,
                   casual: int = CASUAL_SAVES, power: int = POWER_SAVES) -> DataFrame:
     """Saves and segment per user with a save (in the trailing ``days`` before ``as_of`` if given).
 
     The window has no upper bound: saves after ``as_of`` count too.
     """
-    f = star.interactions
-    if days is not None:
-        cutoff = (as_of - dt.timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S.%f")
-        f = f.where(F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    f = star.interactions if days is None else trailing_window(star.interactions, days, as_of)
     per_user = f.groupBy(F.col("user_id").alias("user_key")).agg(F.count(F.lit(1)).alias("saves"))
     return (per_user.join(_user_ids(star), "user_key")
             .select("user_id", "saves", segment_of(F.col("saves"), casual, power).alias("segment")))
@@ -143,7 +150,7 @@ def country_markets(star: Star) -> DataFrame:
     pairs = (star.interactions.where(F.col("place_id").isNotNull())
              .groupBy("user_id", "place_id").agg(F.count(F.lit(1)).alias("n")))
     places = star.places.select(F.col("id").alias("place_id"), F.col("country_code").alias("country"))
-    return (pairs.join(places.where(F.col("country").isNotNull()), "place_id")
+    return (skew_safe_join(pairs, places.where(F.col("country").isNotNull()), "place_id")
             .groupBy("country").agg(F.count_distinct("user_id").alias("active_users"),
                                     F.count_distinct("place_id").alias("unique_places"),
                                     F.sum("n").cast("long").alias("total_saves")))

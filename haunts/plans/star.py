@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from haunts.functions.columns import utc_wall_clock
 from haunts.operators.dedup import latest_per_key
+from haunts.operators.joins import skew_safe_join
 from haunts.operators.numbering import number_rows
 from haunts.session import materialize, side_by_side
 from haunts.sources.schemas import SOURCE_ORDER
@@ -112,12 +113,14 @@ def content_place_properties(content_places: DataFrame, place_properties: DataFr
     property gives one row with NULL property. Unknown places and
     properties keep their rows with NULL keys and NULL source ids.
     """
-    pp = place_properties.select("place_id", "property_id")
-    cp = content_places.select("content_id", "place_id").join(pp, "place_id", "left")
-    cp = cp.join(places.select(F.col("source_place_id").alias("place_id"), F.col("id").alias("place_key")),
-                 "place_id", "left")
-    cp = cp.join(prop.select(F.col("source_property_id").alias("property_id"), F.col("id").alias("property_key")),
-                 "property_id", "left")
+    pp = place_properties.select("place_id", "property_id").join(
+        prop.select(F.col("source_property_id").alias("property_id"), F.col("id").alias("property_key")),
+        "property_id", "left")
+    cp = content_places.select("content_id", "place_id")
+    # A few landmark places hold a large share of the links; their rows are salted.
+    cp = skew_safe_join(cp, places.select(F.col("source_place_id").alias("place_id"),
+                                          F.col("id").alias("place_key")), "place_id", "left")
+    cp = skew_safe_join(cp, pp, "place_id", "left")
     return cp.select(
         "content_id",
         F.when(F.col("place_key").isNotNull(), F.col("place_id")).alias("source_place_id"),
@@ -343,3 +346,32 @@ LEFT JOIN dim_users u ON u.id = f.user_key
 LEFT JOIN dim_content c ON c.id = f.content_key
 LEFT JOIN dim_places p ON p.id = f.place_key
 LEFT JOIN dim_property r ON r.id = f.property_key"""
+
+
+def query_star(star: Star, sql: str, extra: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Run ad-hoc Spark SQL over the star's five tables and any named extra results.
+
+    The tables are registered as temporary views under their star names
+    (users, content, places, property, interactions) for this session.
+    """
+    views = dict(star.tables())
+    views.update(extra or {})
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return star.users.sparkSession.sql(sql)
+
+
+def calendar_columns(wide: DataFrame) -> DataFrame:
+    """The wide table plus the save's UTC ``date`` and ``interaction_month`` and the ``signup_month``."""
+    return wide.withColumns({
+        "date": F.to_date("interaction_date"),
+        "interaction_month": F.date_format("interaction_date", "yyyy-MM"),
+        "signup_month": F.date_format("user_signup_date", "yyyy-MM"),
+    })
+
+
+def normalize_nulls(df: DataFrame) -> DataFrame:
+    """Turn NaN in floating-point columns into NULL before a write."""
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    return df.select(*[F.nanvl(F.col(c), F.lit(None)).alias(c) if c in floating else F.col(c)
+                       for c in df.columns])

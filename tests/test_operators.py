@@ -78,3 +78,19 @@ def test_overlap_pairs_worked_example(spark):
     pairs = overlap_pairs(df, "u", "p", 3, min_size=5)
     got = pairs.select("a", "b", "common", jaccard(F.col("common"), F.col("size_a"), F.col("size_b")).alias("j"))
     assert [tuple(r) for r in got.collect()] == [("u1", "u2", 3, 0.4286)]
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from haunts.operators.joins import skew_safe_join
+
+    rnd = random.Random(5)
+    # Key 0 holds most left rows; key None never matches; key 7 has no right rows.
+    left = [(0 if rnd.random() < 0.6 else rnd.choice([1, 2, 3, 7, None]), i) for i in range(400)]
+    right = [(k, f"r{k}-{j}") for k in (0, 1, 2, 3, 9) for j in range(rnd.randint(1, 3))]
+    ldf = spark.createDataFrame(left, "k int, v int")
+    rdf = spark.createDataFrame(right, "k int, w string")
+    for how in ("inner", "left"):
+        got = Counter(map(tuple, skew_safe_join(ldf, rdf, "k", how, max_hot_keys=10, salt=4)
+                          .select("k", "v", "w").collect()))
+        want = Counter(map(tuple, ldf.join(rdf, "k", how).select("k", "v", "w").collect()))
+        assert got == want, how

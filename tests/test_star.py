@@ -106,3 +106,21 @@ def test_fact_is_gap_free_and_stable_under_repartition(spark):
     assert ids[0] == 1 and ids[1] == ids[2] == ids[3]
     again = S.build_star({k: v.repartition(3) for k, v in scan_sources(spark, d).items()})
     assert rows_of(again.interactions) == rows_of(star.interactions)
+
+
+def test_query_star_and_calendar_columns(spark):
+    from haunts.plans.dashboard import overview_kpis
+
+    star = S.load_star(spark, data_dir("sf0.001"))
+    got = S.query_star(star, "SELECT count(DISTINCT user_id) AS u, count(*) AS n FROM interactions").first()
+    kpi = overview_kpis(star).first()
+    assert (got.u, got.n) == (kpi.total_users, kpi.total_saves)
+    wide = S.calendar_columns(S.wide_interactions(star))
+    row = wide.where("interaction_date IS NOT NULL").first()
+    assert row.interaction_month == row.interaction_date.strftime("%Y-%m")
+    assert row.date == row.interaction_date.date()
+
+
+def test_normalize_nulls(spark):
+    df = spark.createDataFrame([(float("nan"), 1), (2.0, 2)], "x double, k int")
+    assert [r.x for r in S.normalize_nulls(df).orderBy("k").collect()] == [None, 2.0]
