@@ -27,11 +27,15 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataF
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                   max_hot_keys: int = MAX_HOT_KEYS, salt: int = SALT) -> DataFrame:
-    """``left.join(right, key, how)`` for ``how`` in inner or left, with hot keys salted."""
+                   max_hot_keys: int = MAX_HOT_KEYS, salt: int = SALT, hot: DataFrame | None = None) -> DataFrame:
+    """``left.join(right, key, how)`` for ``how`` in inner or left, with hot keys salted.
+
+    ``hot`` may pass a list from :func:`hot_keys` computed once for several
+    joins of the same left rows.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(left, key, max_hot_keys))
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, max_hot_keys))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt))
     lhs = (left.join(hot, key, "left")
            .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))

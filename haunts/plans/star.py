@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from haunts.functions.columns import utc_wall_clock
 from haunts.operators.dedup import latest_per_key
-from haunts.operators.joins import skew_safe_join
+from haunts.operators.joins import hot_keys, skew_safe_join
 from haunts.operators.numbering import number_rows
 from haunts.session import materialize, side_by_side
 from haunts.sources.schemas import SOURCE_ORDER
@@ -118,9 +118,10 @@ def content_place_properties(content_places: DataFrame, place_properties: DataFr
         "property_id", "left")
     cp = content_places.select("content_id", "place_id")
     # A few landmark places hold a large share of the links; their rows are salted.
+    hot = hot_keys(cp, "place_id")
     cp = skew_safe_join(cp, places.select(F.col("source_place_id").alias("place_id"),
-                                          F.col("id").alias("place_key")), "place_id", "left")
-    cp = skew_safe_join(cp, pp, "place_id", "left")
+                                          F.col("id").alias("place_key")), "place_id", "left", hot=hot)
+    cp = skew_safe_join(cp, pp, "place_id", "left", hot=hot)
     return cp.select(
         "content_id",
         F.when(F.col("place_key").isNotNull(), F.col("place_id")).alias("source_place_id"),
@@ -172,8 +173,10 @@ def build_star(sources: Mapping[str, DataFrame]) -> Star:
     dims = side_by_side({name: (lambda f=f, t=t, n=name: materialize(f(sources[t]), n))
                          for name, (f, t) in builds.items()})
     users, content, places, prop = dims["users"], dims["content"], dims["places"], dims["property"]
-    rows = fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
-                     users, content, places, prop)
+    # The fan-out is written once: range partitioning samples its input in a
+    # separate pass, which would otherwise run the joins twice.
+    rows = materialize(fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
+                                 users, content, places, prop), "fact_rows")
     numbered = number_rows(rows, FACT_ORDER, name="fact")
     interactions = materialize(numbered.select(
         "id", F.col("user_key").alias("user_id"), F.col("content_key").alias("content_id"),
