@@ -242,30 +242,30 @@ def orphan_reference_violations_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def coordinate_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coordinate_violations(scan_sources(spark, source_dir)["places"])
+    return coordinate_violations(scan_sources(spark, source_dir, names=("places",))["places"])
 
 
 def range_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = scan_sources(spark, source_dir)
+    t = scan_sources(spark, source_dir, names=("places", "place_properties"))
     return range_violations(t["places"], t["place_properties"])
 
 
 def allowed_value_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = scan_sources(spark, source_dir)
+    t = scan_sources(spark, source_dir, names=("users", "property_mapping"))
     return allowed_value_violations(t["users"], t["property_mapping"])
 
 
 def length_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = scan_sources(spark, source_dir)
+    t = scan_sources(spark, source_dir, names=("places", "property_mapping"))
     return length_violations(t["places"], t["property_mapping"])
 
 
 def email_format_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return email_format_violations(scan_sources(spark, source_dir)["users"])
+    return email_format_violations(scan_sources(spark, source_dir, names=("users",))["users"])
 
 
 def time_order_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return time_order_violations(scan_sources(spark, source_dir)["place_properties"])
+    return time_order_violations(scan_sources(spark, source_dir, names=("place_properties",))["place_properties"])
 
 
 def validate_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,22 +21,34 @@ class StarCheckError(RuntimeError):
     """The written star breaks a key, foreign-key or width rule."""
 
 
-def require_valid_star(tables: Mapping[str, DataFrame]) -> None:
-    """Raise when any star rule has a violation."""
-    bad = validate_star(tables).where(F.col("violations") > 0).collect()  # at most one row per table and rule
+def require_valid_star(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Check the star's rules, raise when any has a violation, and return the counts.
+
+    The counts are written once, so raising and returning read the same result.
+    """
+    counts = materialize(validate_star(tables), "star_rules")
+    bad = counts.where(F.col("violations") > 0).collect()  # at most one row per table and rule
     if bad:
         raise StarCheckError("star rule violations: " + ", ".join(
             f"{r.table_name}.{r.rule}={r.violations}" for r in bad))
+    return counts
 
 
-def refresh_warehouse(star: Star, target_root: str) -> str:
+def refresh_warehouse(star: Star, target_root: str) -> tuple[str, DataFrame]:
     """Publish the star's five tables as one new version under ``target_root``.
 
     The written tables are checked before the version is committed; a
-    failed check or a stop leaves the previous version in place.
+    failed check or a stop leaves the previous version in place. Returns
+    the version folder and the rule counts of the check.
     """
     spark = star.users.sparkSession
-    return publish(spark, target_root, star.tables(), check=require_valid_star)
+    checked: dict[str, DataFrame] = {}
+
+    def check(tables: Mapping[str, DataFrame]) -> None:
+        checked["counts"] = require_valid_star(tables)
+
+    version = publish(spark, target_root, star.tables(), check=check)
+    return version, checked["counts"]
 
 
 def table_counts(spark: SparkSession, version: str) -> DataFrame:
@@ -146,12 +158,12 @@ def fill_save_defaults(saves: DataFrame, clock: dt.datetime) -> DataFrame:
 # Jobs over a folder of source tables. Published versions go to a fresh
 # folder under the shared work folder.
 
-_PUBLISHED: dict[int, tuple[str, str]] = {}
+_PUBLISHED: dict[int, tuple[str, str, DataFrame]] = {}
 _LOCK = threading.Lock()
 
 
-def published(star: Star) -> tuple[str, str]:
-    """(root, version) of the refresh of ``star``, published once per star.
+def published(star: Star) -> tuple[str, str, DataFrame]:
+    """(root, version, rule counts) of the refresh of ``star``, published once per star.
 
     Copies, checks and deletes start from this version; deletes add newer
     versions under the same root without touching it.
@@ -160,31 +172,33 @@ def published(star: Star) -> tuple[str, str]:
         hit = _PUBLISHED.get(id(star))
         if hit is None:
             root = fresh_dir(star.users.sparkSession, "warehouse")
-            hit = (root, refresh_warehouse(star, root))
+            hit = (root, *refresh_warehouse(star, root))
             _PUBLISHED[id(star)] = hit
         return hit
 
+
 def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "warehouse")
-    return table_counts(spark, refresh_warehouse(load_star(spark, source_dir), root))
+    _, version, _ = published(load_star(spark, source_dir))
+    return table_counts(spark, version)
 
 
 def import_star_tables_job(spark: SparkSession, source_dir: str, database: str = "haunts_analytics") -> DataFrame:
-    root, version = published(load_star(spark, source_dir))
+    root, version, _ = published(load_star(spark, source_dir))
     tables = read_version(spark, version)
     counts = import_star_tables({n: tables[n] for n in STAR_ORDER}, database, location=f"{root}/{database}.db")
     return materialize(counts, "import_counts")
 
 
 def validate_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, version = published(load_star(spark, source_dir))
-    return validate_star(read_version(spark, version))
+    """The rule counts taken on the stored tables when the refresh was published."""
+    _, _, counts = published(load_star(spark, source_dir))
+    return counts
 
 
 def delete_users_cascade_job(spark: SparkSession, source_dir: str,
                              signed_up_before: str = "2022-07-01 00:00:00") -> DataFrame:
     """Delete users who signed up before the cutoff (UTC wall clock) and their facts."""
-    root, v1 = published(load_star(spark, source_dir))
+    root, v1, _ = published(load_star(spark, source_dir))
     before = read_version(spark, v1)
     doomed = before["users"].where(F.col("created_at") < F.lit(signed_up_before).cast("timestamp_ntz"))
     v2 = apply_delete(spark, root, v1, delete_users_cascade(before, doomed))
@@ -197,7 +211,7 @@ def delete_users_cascade_job(spark: SparkSession, source_dir: str,
 
 def delete_places_set_null_job(spark: SparkSession, source_dir: str, country: str = "FR") -> DataFrame:
     """Delete the places of one country code and clear their facts' place key."""
-    root, v1 = published(load_star(spark, source_dir))
+    root, v1, _ = published(load_star(spark, source_dir))
     before = read_version(spark, v1)
     doomed = before["places"].where(F.col("country_code") == country)
     v2 = apply_delete(spark, root, v1, delete_places_set_null(before, doomed))
@@ -245,3 +259,36 @@ SELECT (SELECT count(*) FROM dim_places) AS places_before,
        (SELECT count(*) FROM fact WHERE place_key IS NULL) AS null_place_before,
        (SELECT count(*) FROM fact WHERE place_key IS NULL OR place_key IN (SELECT id FROM doomed))
          AS null_place_after"""
+
+
+def _validate_star_sql() -> str:
+    dims = {"users": ("dim_users", "source_user_id"), "content": ("dim_content", "source_content_id"),
+            "places": ("dim_places", "source_place_id"), "property": ("dim_property", "source_property_id")}
+    parts = []
+    for name, (cte, src) in dims.items():
+        parts.append(f"SELECT '{name}' AS table_name, 'not_null' AS rule, "
+                     f"count(*) FILTER (WHERE id IS NULL OR {src} IS NULL) AS violations FROM {cte}")
+        parts.append(f"SELECT '{name}', 'unique', count(*) FILTER (WHERE id IN (SELECT id FROM {cte} GROUP BY id "
+                     f"HAVING count(*) > 1) OR {src} IN (SELECT {src} FROM {cte} GROUP BY {src} "
+                     f"HAVING count(*) > 1)) FROM {cte}")
+        parts.append(f"SELECT '{name}', 'gap_free', 2 * (count(*) - count(DISTINCT id) FILTER "
+                     f"(WHERE id BETWEEN 1 AND (SELECT count(*) FROM {cte}))) FROM {cte}")
+    fact = ("(SELECT id, user_key AS user_id, content_key AS content_id, place_key AS place_id, "
+            "property_key AS property_id FROM fact)")
+    parts.append(f"SELECT 'interactions', 'not_null', count(*) FILTER (WHERE id IS NULL OR user_id IS NULL "
+                 f"OR content_id IS NULL) FROM {fact}")
+    parts.append(f"SELECT 'interactions', 'unique', count(*) FILTER (WHERE id IN (SELECT id FROM fact GROUP BY id "
+                 f"HAVING count(*) > 1)) FROM {fact}")
+    parts.append(f"SELECT 'interactions', 'gap_free', 2 * (count(*) - count(DISTINCT id) FILTER "
+                 f"(WHERE id BETWEEN 1 AND (SELECT count(*) FROM fact))) FROM {fact}")
+    parts.append(f"SELECT 'interactions', 'foreign_key', count(*) FILTER (WHERE user_id IS NULL "
+                 f"OR user_id NOT IN (SELECT id FROM dim_users) OR content_id IS NULL "
+                 f"OR content_id NOT IN (SELECT id FROM dim_content) "
+                 f"OR (place_id IS NOT NULL AND place_id NOT IN (SELECT id FROM dim_places)) "
+                 f"OR (property_id IS NOT NULL AND property_id NOT IN (SELECT id FROM dim_property))) FROM {fact}")
+    parts.append("SELECT 'places', 'width', count(*) FILTER (WHERE length(country_code) > 2) FROM dim_places")
+    return STAR_SQL + " SELECT table_name, rule, violations::BIGINT AS violations FROM (" + \
+        " UNION ALL ".join(parts) + ")"
+
+
+VALIDATE_STAR_SQL = _validate_star_sql()

@@ -62,10 +62,11 @@ def scan_table(spark: SparkSession, source_dir: str, name: str, *, optional: tup
 CONTENT_OPTIONAL = ("platform", "platform_id")
 
 
-def scan_sources(spark: SparkSession, source_dir: str, *, require_rows: bool = False) -> dict[str, DataFrame]:
-    """All seven source tables; one unreadable table fails the whole set."""
+def scan_sources(spark: SparkSession, source_dir: str, *, require_rows: bool = False,
+                 names: tuple[str, ...] = SOURCE_ORDER) -> dict[str, DataFrame]:
+    """The source tables ``names`` (all seven by default); one unreadable table fails the whole set."""
     tables = {}
-    for name in SOURCE_ORDER:
+    for name in names:
         optional = CONTENT_OPTIONAL if name == "contents" else ()
         tables[name] = scan_table(spark, source_dir, name, optional=optional, require_rows=require_rows)
     return tables

@@ -15,7 +15,8 @@ from tests.conftest import data_dir, rows_of, sql_rows
 
 def test_refresh_publishes_complete_versions(spark, scratch):
     star = load_star(spark, data_dir("sf0.01"))
-    v1 = W.refresh_warehouse(star, scratch)
+    v1, rules = W.refresh_warehouse(star, scratch)
+    assert rules.where("violations > 0").count() == 0 and rules.count() == 17
     assert latest_version(spark, scratch) == v1
     counts = {r.table_name: r.row_count for r in W.table_counts(spark, v1).collect()}
     assert counts == {"users": star.users.count(), "content": star.content.count(), "places": star.places.count(),
@@ -29,7 +30,7 @@ def test_refresh_publishes_complete_versions(spark, scratch):
     assert latest_version(spark, scratch) == v1
     with pytest.raises(SinkError, match="interactions"):
         publish(spark, scratch, {k: v for k, v in star.tables().items() if k != "interactions"})
-    v2 = W.refresh_warehouse(star, scratch)
+    v2, _ = W.refresh_warehouse(star, scratch)
     assert latest_version(spark, scratch) == v2 and v2 > v1
     assert rows_of(read_version(spark, v2)["users"]) == rows_of(read_version(spark, v1)["users"])
 
