@@ -180,10 +180,13 @@ def similarity_matrix(pairs: DataFrame) -> DataFrame:
 
 
 def _top_similarity_keys(star: Star, k: int = TOP_PLACES) -> DataFrame:
-    top = _top_place_keys(star, k).select("place_id")
-    # The top list has at most k rows, which bounds the broadcast.
-    edges = place_edges(star).join(F.broadcast(top), "place_id", "left_semi")
-    pairs = overlap_pairs(edges, "place_id", "user_id", 1)
+    def build(s: Star) -> DataFrame:
+        top = _top_place_keys(s, k).select("place_id")
+        # The top list has at most k rows, which bounds the broadcast.
+        edges = place_edges(s).join(F.broadcast(top), "place_id", "left_semi")
+        return overlap_pairs(edges, "place_id", "user_id", 1)
+
+    pairs = _shared(star, f"top_place_pairs_{k}", build)
     return pairs.select("a", "b", F.col("common").alias("co_savers"),
                         jaccard(F.col("common"), F.col("size_a"), F.col("size_b")).alias("similarity"))
 
