@@ -205,7 +205,7 @@ def load_star(spark: SparkSession, source_dir: str) -> Star:
 
 
 def fact_with_source_ids(star: Star) -> DataFrame:
-    """The fact with source ids in place of surrogate keys (contract columns)."""
+    """The fact with source ids in place of surrogate keys."""
     f = star.interactions
     f = f.join(star.users.select(F.col("id").alias("user_id"), "source_user_id"), "user_id")
     f = f.join(star.content.select(F.col("id").alias("content_id"), "source_content_id"), "content_id")
