@@ -87,3 +87,27 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert out[0].created_at == dt.datetime(2026, 1, 1) and out[0].updated_at == out[0].created_at
     with pytest.raises(ValueError, match="user_id"):
         W.fill_save_defaults(df.drop("user_id"), dt.datetime(2026, 1, 1))
+
+
+def test_overwrite_table_checks_columns_and_skips_empty(spark, scratch):
+    from haunts.sources.sinks import overwrite_table
+
+    path = f"{scratch}/t"
+    df = spark.createDataFrame([(1, "a")], "id long, email string")
+    assert overwrite_table(df, path, "users", ["email", "id"])
+    assert spark.read.parquet(path).columns == ["email", "id"]
+    with pytest.raises(SinkError, match=r"missing columns \['id'\], unexpected columns \['wrong_column'\]"):
+        overwrite_table(spark.createDataFrame([("a", "x")], "email string, wrong_column string"), path, "users",
+                        ["email", "id"])
+    empty = spark.createDataFrame([], "id long, email string")
+    assert not overwrite_table(empty, path, "users", ["email", "id"], skip_empty=True)
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_publishing_empty_tables_empties_the_star(spark, scratch):
+    star = load_star(spark, data_dir("sf0.001"))
+    publish(spark, scratch, star.tables())
+    empty = {name: df.limit(0) for name, df in star.tables().items()}
+    v2 = publish(spark, scratch, empty)
+    assert latest_version(spark, scratch) == v2
+    assert all(df.count() == 0 for df in read_version(spark, v2).values())
