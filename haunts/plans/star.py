@@ -178,10 +178,12 @@ def build_star(sources: Mapping[str, DataFrame]) -> Star:
     rows = materialize(fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
                                  users, content, places, prop), "fact_rows")
     numbered = number_rows(rows, FACT_ORDER, name="fact")
+    # Rows are sorted by save time inside each file, so Parquet row-group
+    # statistics let time-window filters skip most of the fact.
     interactions = materialize(numbered.select(
         "id", F.col("user_key").alias("user_id"), F.col("content_key").alias("content_id"),
         F.col("place_key").alias("place_id"), F.col("property_key").alias("property_id"),
-        "created_at", "updated_at"), "interactions")
+        "created_at", "updated_at").sortWithinPartitions("created_at"), "interactions")
     return Star(users, content, places, prop, interactions)
 
 
