@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haunts.sources.schemas import SOURCE_ORDER, SOURCES, TableSpec
 
@@ -94,6 +95,45 @@ def scan_query(spark: SparkSession, url: str, query: str, properties: Mapping[st
     return reader.load()
 
 
+def key_range_predicates(column: str, parts: int = 16) -> list[str]:
+    """WHERE clauses that split a string key column into ``parts`` contiguous ranges.
+
+    Bounds are two-digit lower-case hex prefixes spread evenly over the
+    uuid key space; the first range also takes NULL and everything below,
+    the last everything above, so every row falls in exactly one range
+    whatever its case or format.
+    """
+    parts = max(1, min(parts, 256))
+    bounds = [f"{i * 256 // parts:02x}" for i in range(1, parts)]
+    if not bounds:
+        return ["1 = 1"]
+    preds = [f"({column} < '{bounds[0]}' OR {column} IS NULL)"]
+    preds += [f"({column} >= '{lo}' AND {column} < '{hi}')" for lo, hi in zip(bounds, bounds[1:])]
+    preds.append(f"{column} >= '{bounds[-1]}'")
+    return preds
+
+
+def scan_jdbc_table(spark: SparkSession, url: str, name: str, properties: Mapping[str, str] | None = None,
+                    parts: int = 16) -> DataFrame:
+    """One source table read over JDBC by ``parts`` parallel connections.
+
+    Tables keyed by uuid strings are split into key ranges; the property
+    list, keyed by integers, is read by one connection.
+    """
+    spec = SOURCES.get(name)
+    if spec is None:
+        raise SourceError(f"unknown source table {name!r}")
+    key = spec.keys[0][0]
+    props = dict(properties or {})
+    cols = ", ".join(spec.columns)
+    table = f"(SELECT {cols} FROM {name}) AS src"
+    if isinstance(spec.schema[key].dataType, T.StringType):
+        raw = spark.read.jdbc(url, table, predicates=key_range_predicates(key, parts), properties=props)
+    else:
+        raw = spark.read.jdbc(url, table, properties=props)
+    return _conform(raw, spec)
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``, stored rows.
 

@@ -124,3 +124,16 @@ def test_query_star_and_calendar_columns(spark):
 def test_normalize_nulls(spark):
     df = spark.createDataFrame([(float("nan"), 1), (2.0, 2)], "x double, k int")
     assert [r.x for r in S.normalize_nulls(df).orderBy("k").collect()] == [None, 2.0]
+
+
+def test_key_range_predicates_cover_every_value(spark):
+    from haunts.sources.tables import key_range_predicates
+
+    # Made-up ids, including dirty ones in upper case and with spaces.
+    ids = ["00a", "0f", "10", "7fff", "80", "a1", "ff", "ZZ", "AB", " x", "", None, "~"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    for parts in (1, 4, 16, 256):
+        preds = key_range_predicates("id", parts)
+        assert len(preds) == parts
+        hits = [df.where(p).count() for p in preds]
+        assert sum(hits) == len(ids), parts
