@@ -209,9 +209,10 @@ def load_star(spark: SparkSession, source_dir: str) -> Star:
 def fact_with_source_ids(star: Star) -> DataFrame:
     """The fact with source ids in place of surrogate keys."""
     f = star.interactions
-    f = f.join(star.users.select(F.col("id").alias("user_id"), "source_user_id"), "user_id")
+    # One account and a few landmark places hold large shares of the fact; their rows are salted.
+    f = skew_safe_join(f, star.users.select(F.col("id").alias("user_id"), "source_user_id"), "user_id")
     f = f.join(star.content.select(F.col("id").alias("content_id"), "source_content_id"), "content_id")
-    f = f.join(star.places.select(F.col("id").alias("place_id"), "source_place_id"), "place_id", "left")
+    f = skew_safe_join(f, star.places.select(F.col("id").alias("place_id"), "source_place_id"), "place_id", "left")
     f = f.join(star.property.select(F.col("id").alias("property_id"), "source_property_id"), "property_id", "left")
     return f.select("id", "source_user_id", "source_content_id", "source_place_id", "source_property_id",
                     "created_at", "updated_at")
@@ -219,7 +220,6 @@ def fact_with_source_ids(star: Star) -> DataFrame:
 
 def wide_interactions(star: Star) -> DataFrame:
     """Every fact row joined to its four dimensions: the dashboard's 20 columns."""
-    f = star.interactions.alias("f")
     u = star.users.select(F.col("id").alias("u_id"), "source_user_id", F.col("display_name").alias("username"),
                           "email", F.col("created_at").alias("user_signup_date"))
     c = star.content.select(F.col("id").alias("c_id"), "source_content_id", "platform")
@@ -232,14 +232,15 @@ def wide_interactions(star: Star) -> DataFrame:
     r = star.property.select(F.col("id").alias("r_id"), "source_property_id",
                              F.col("english_name").alias("property_name"),
                              F.col("category_type").alias("property_category"))
-    w = (f.join(u, F.col("f.user_id") == F.col("u_id"), "left")
-         .join(c, F.col("f.content_id") == F.col("c_id"), "left")
-         .join(p, F.col("f.place_id") == F.col("p_id"), "left")
-         .join(r, F.col("f.property_id") == F.col("r_id"), "left"))
+    # One account and a few landmark places hold large shares of the fact; their rows are salted.
+    w = skew_safe_join(star.interactions, u.withColumnRenamed("u_id", "user_id"), "user_id", "left")
+    w = w.join(c, F.col("content_id") == F.col("c_id"), "left")
+    w = skew_safe_join(w, p.withColumnRenamed("p_id", "place_id"), "place_id", "left")
+    w = w.join(r, F.col("property_id") == F.col("r_id"), "left")
     return w.select(
-        F.col("f.id").alias("interaction_id"), F.col("source_user_id").alias("user_id"),
+        F.col("id").alias("interaction_id"), F.col("source_user_id").alias("user_id"),
         F.col("source_content_id").alias("content_id"), F.col("source_place_id").alias("place_id"),
-        F.col("source_property_id").alias("property_id"), F.col("f.created_at").alias("interaction_date"),
+        F.col("source_property_id").alias("property_id"), F.col("created_at").alias("interaction_date"),
         "username", "email", "user_signup_date", "platform", "place_name", "city", "state", "country",
         "latitude", "longitude", "place_rating", "place_type", "property_name", "property_category")
 
