@@ -197,7 +197,8 @@ def load_star(spark: SparkSession, source_dir: str) -> Star:
     The five tables are written to the shared work folder on first use and
     later jobs of the same application read them back.
     """
-    key = (spark.sparkContext.applicationId, os.path.realpath(source_dir))
+    where = source_dir.rstrip("/") if "://" in source_dir else os.path.realpath(source_dir)
+    key = (spark.sparkContext.applicationId, where)
     with _LOCK:
         star = _STARS.get(key)
         if star is None:
