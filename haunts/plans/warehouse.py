@@ -56,17 +56,31 @@ def table_counts(spark: SparkSession, version: str) -> DataFrame:
     return manifest(spark, version).select("table_name", "row_count")
 
 
-def import_star_tables(tables: Mapping[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
+# Bucket columns of the catalog copies: the fact by user, each dimension by its id.
+BUCKET_BY = {"users": "id", "content": "id", "places": "id", "property": "id", "interactions": "user_id"}
+
+
+def import_star_tables(tables: Mapping[str, DataFrame], database: str, location: str | None = None,
+                       buckets: int | None = None, bucket_by: Mapping[str, str] = BUCKET_BY) -> DataFrame:
     """Copy tables into ``database`` as managed tables, replacing earlier copies.
 
-    Creates the database when absent. Returns the row count of each copy as
-    read back from the catalog.
+    Creates the database when absent. Copies are bucketed (by user for the
+    fact, by id for dimensions), so per-user aggregations and joins on those
+    keys over the copies need no shuffle. Returns the row count of each copy
+    as read back from the catalog.
     """
     spark = next(iter(tables.values())).sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
-    side_by_side({name: (lambda df=df, name=name: df.write.mode("overwrite").format("parquet")
-                         .saveAsTable(f"`{database}`.`{name}`")) for name, df in tables.items()})
+
+    def copy(name: str, df: DataFrame) -> None:
+        writer = df.write.mode("overwrite").format("parquet")
+        if name in bucket_by:
+            writer = writer.bucketBy(n, bucket_by[name]).sortBy(bucket_by[name])
+        writer.saveAsTable(f"`{database}`.`{name}`")
+
+    side_by_side({name: (lambda df=df, name=name: copy(name, df)) for name, df in tables.items()})
     parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     out = parts[0]

@@ -111,3 +111,15 @@ def test_publishing_empty_tables_empties_the_star(spark, scratch):
     v2 = publish(spark, scratch, empty)
     assert latest_version(spark, scratch) == v2
     assert all(df.count() == 0 for df in read_version(spark, v2).values())
+
+
+def test_catalog_copies_are_bucketed(spark):
+    import contextlib
+    import io
+
+    W.import_star_tables_job(spark, data_dir("sf0.001"), database="haunts_bucketed").collect()
+    per_user = spark.table("haunts_bucketed.interactions").groupBy("user_id").count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        per_user.explain()
+    assert "Exchange" not in out.getvalue()
