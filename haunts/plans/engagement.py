@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haunts.operators.joins import skew_safe_join
-from haunts.plans.star import STAR_SQL, Star, load_star
+from haunts.plans.star import STAR_SQL, Star, fact_hot_keys, load_star
 from haunts.session import fresh_dir, materialize
 
 PROBABILITIES = (0.33, 0.66)
@@ -36,7 +36,7 @@ def engagement_features(star: Star) -> DataFrame:
     own, and a user without saves gets one row of zeros with NULL country.
     """
     places = star.places.select(F.col("id").alias("place_id"), "country_code")
-    f = skew_safe_join(star.interactions, places, "place_id", "left")
+    f = skew_safe_join(star.interactions, places, "place_id", "left", hot=fact_hot_keys(star, "place_id"))
     per = f.groupBy(F.col("user_id").alias("id"), "country_code").agg(
         F.count(F.lit(1)).alias("total_interactions"),
         F.count_distinct("content_id").alias("distinct_content"),

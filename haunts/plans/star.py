@@ -188,7 +188,7 @@ def build_star(sources: Mapping[str, DataFrame]) -> Star:
 
 
 _STARS: dict[tuple[str, str], Star] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def load_star(spark: SparkSession, source_dir: str) -> Star:
@@ -207,13 +207,27 @@ def load_star(spark: SparkSession, source_dir: str) -> Star:
         return star
 
 
+_HOT: dict[tuple[int, str], DataFrame] = {}
+
+
+def fact_hot_keys(star: Star, column: str) -> DataFrame:
+    """Keys of one fact column holding at least 1/1000 of the fact's rows, found once per star."""
+    with _LOCK:
+        key = (id(star), column)
+        if key not in _HOT:
+            _HOT[key] = materialize(hot_keys(star.interactions, column), f"hot_{column}")
+        return _HOT[key]
+
+
 def fact_with_source_ids(star: Star) -> DataFrame:
     """The fact with source ids in place of surrogate keys."""
     f = star.interactions
     # One account and a few landmark places hold large shares of the fact; their rows are salted.
-    f = skew_safe_join(f, star.users.select(F.col("id").alias("user_id"), "source_user_id"), "user_id")
+    f = skew_safe_join(f, star.users.select(F.col("id").alias("user_id"), "source_user_id"), "user_id",
+                       hot=fact_hot_keys(star, "user_id"))
     f = f.join(star.content.select(F.col("id").alias("content_id"), "source_content_id"), "content_id")
-    f = skew_safe_join(f, star.places.select(F.col("id").alias("place_id"), "source_place_id"), "place_id", "left")
+    f = skew_safe_join(f, star.places.select(F.col("id").alias("place_id"), "source_place_id"), "place_id", "left",
+                       hot=fact_hot_keys(star, "place_id"))
     f = f.join(star.property.select(F.col("id").alias("property_id"), "source_property_id"), "property_id", "left")
     return f.select("id", "source_user_id", "source_content_id", "source_place_id", "source_property_id",
                     "created_at", "updated_at")
@@ -234,9 +248,11 @@ def wide_interactions(star: Star) -> DataFrame:
                              F.col("english_name").alias("property_name"),
                              F.col("category_type").alias("property_category"))
     # One account and a few landmark places hold large shares of the fact; their rows are salted.
-    w = skew_safe_join(star.interactions, u.withColumnRenamed("u_id", "user_id"), "user_id", "left")
+    w = skew_safe_join(star.interactions, u.withColumnRenamed("u_id", "user_id"), "user_id", "left",
+                       hot=fact_hot_keys(star, "user_id"))
     w = w.join(c, F.col("content_id") == F.col("c_id"), "left")
-    w = skew_safe_join(w, p.withColumnRenamed("p_id", "place_id"), "place_id", "left")
+    w = skew_safe_join(w, p.withColumnRenamed("p_id", "place_id"), "place_id", "left",
+                       hot=fact_hot_keys(star, "place_id"))
     w = w.join(r, F.col("property_id") == F.col("r_id"), "left")
     return w.select(
         F.col("id").alias("interaction_id"), F.col("source_user_id").alias("user_id"),
