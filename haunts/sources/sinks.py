@@ -51,7 +51,7 @@ def overwrite_table(df: DataFrame, path: str, name: str, columns: Sequence[str],
 
 def new_version(root: str) -> str:
     """A fresh version folder under ``root``; names sort by creation time."""
-    return f"{root.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame | str],

@@ -58,3 +58,28 @@ def test_similarities_are_in_range(spark):
     bad = sims.where((F.col("jaccard_similarity") <= 0) | (F.col("jaccard_similarity") > 1)
                      | (F.col("user_a_id") >= F.col("user_b_id")) | (F.col("common_places") < 3))
     assert bad.count() == 0
+
+
+def test_top_places_break_ties_by_lowest_id(spark, scratch):
+    from haunts.plans.star import build_star
+    from haunts.sources.tables import scan_sources
+    from tests import fixtures as fx
+    from tests.conftest import write_sources
+
+    # Three places saved by one user each: a three-way tie; k = 2 keeps the two lowest ids.
+    users = [fx.user(f"u{i}") for i in range(3)]
+    contents = [fx.content(f"c{i}") for i in range(3)]
+    places = [fx.place(p) for p in ("p3", "p1", "p2")]
+    saves = [fx.save(f"u{i}", f"c{i}") for i in range(3)]
+    links = [fx.link("c0", "p3"), fx.link("c1", "p1"), fx.link("c2", "p2")]
+    write_sources(spark, scratch, fx.tables(users=users, contents=contents, places=places, saves=saves,
+                                            links=links))
+    star = build_star(scan_sources(spark, scratch))
+    assert [r.place_id for r in N.top_places(star, k=2).orderBy("rank").collect()] == ["p1", "p2"]
+
+
+def test_jaccard_rounds_half_up(spark):
+    from haunts.functions.columns import jaccard
+
+    df = spark.createDataFrame([(1, 16, 17)], "c long, a long, b long")
+    assert df.select(jaccard(F.col("c"), F.col("a"), F.col("b"))).first()[0] == 0.0313

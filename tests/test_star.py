@@ -137,3 +137,12 @@ def test_key_range_predicates_cover_every_value(spark):
         assert len(preds) == parts
         hits = [df.where(p).count() for p in preds]
         assert sum(hits) == len(ids), parts
+
+
+def test_saves_without_created_at_name_the_column(spark):
+    from haunts.sources.tables import SourceError as Err
+
+    saves = spark.createDataFrame([("u", "c")], "user_id string, content_id string")
+    empty = spark.createDataFrame([], "x string")
+    with pytest.raises(Err, match="created_at"):
+        S.fact_rows(saves, empty, empty, empty, empty, empty, empty)
