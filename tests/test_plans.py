@@ -14,10 +14,12 @@ from haunts.plans import star as S
 from haunts.plans import validation as V
 from tests.conftest import data_dir
 
-JOBS = [D.overview_kpis_job, D.country_markets_job, D.cohort_retention_job, D.top_markets_job,
-        N.user_similarity_job, N.place_cooccurrence_job, N.top_place_similarity_job, N.similarity_matrix_job,
-        E.engagement_features_job, E.encode_features_job, S.wide_interactions_job, V.validate_sources_job,
-        V.orphan_reference_violations_job]
+from haunts.plans import warehouse as H
+from haunts.sources import tables as T
+from haunts.streaming import saves as SV
+
+JOBS = [getattr(m, name) for m in (T, S, V, D, E, N, H, SV) for name in sorted(vars(m))
+        if name.endswith("_job") and callable(getattr(m, name)) and getattr(m, name).__module__ == m.__name__]
 
 
 def plan_of(df) -> str:
