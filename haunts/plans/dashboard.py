@@ -27,28 +27,35 @@ def _user_ids(star: Star) -> DataFrame:
     return star.users.select(F.col("id").alias("user_key"), F.col("source_user_id").alias("user_id"))
 
 
+def _user_and_place_totals(star: Star) -> tuple[DataFrame, Column]:
+    """Per-user save counts folded to (users, saves, first, last), and distinct known places as a scalar.
+
+    Two plain aggregations instead of one with several DISTINCT columns,
+    which Spark would run by copying every fact row once per column.
+    """
+    f = star.interactions
+    per_user = f.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("lo"),
+                                        F.max("created_at").alias("hi"))
+    totals = per_user.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("n"), F.lit(0)).cast("long")
+                          .alias("saves"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    places = f.where(F.col("place_id").isNotNull()).select("place_id").distinct().agg(F.count(F.lit(1))).scalar()
+    return totals, places
+
+
 def overview_kpis(star: Star) -> DataFrame:
     """Distinct users, saves, distinct known places and saves per user."""
-    f = star.interactions
-    return f.agg(
-        F.count_distinct("user_id").alias("total_users"),
-        F.count(F.lit(1)).alias("total_saves"),
-        F.count_distinct("place_id").alias("unique_places"),
-    ).select("total_users", "total_saves", "unique_places",
-             F.try_divide(F.col("total_saves").cast("double"), F.col("total_users").cast("double"))
-             .alias("avg_saves_per_user"))
+    totals, places = _user_and_place_totals(star)
+    return totals.select(
+        F.col("users").alias("total_users"), F.col("saves").alias("total_saves"),
+        places.alias("unique_places"),
+        F.try_divide(F.col("saves").cast("double"), F.col("users").cast("double")).alias("avg_saves_per_user"))
 
 
 def data_summary(star: Star) -> DataFrame:
     """Saves, users, places and the first and last UTC date with a save."""
-    f = star.interactions
-    return f.agg(
-        F.count(F.lit(1)).alias("total_saves"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("place_id").alias("places"),
-        F.to_date(F.min("created_at")).alias("first_date"),
-        F.to_date(F.max("created_at")).alias("last_date"),
-    )
+    totals, places = _user_and_place_totals(star)
+    return totals.select(F.col("saves").alias("total_saves"), "users", places.alias("places"),
+                         F.to_date("lo").alias("first_date"), F.to_date("hi").alias("last_date"))
 
 
 def daily_activity(star: Star) -> DataFrame:
