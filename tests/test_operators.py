@@ -94,3 +94,19 @@ def test_skew_safe_join_equals_plain_join(spark):
                           .select("k", "v", "w").collect()))
         want = Counter(map(tuple, ldf.join(rdf, "k", how).select("k", "v", "w").collect()))
         assert got == want, how
+
+
+def test_overlap_pairs_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    edge_sets = st.sets(st.tuples(st.integers(0, 12), st.integers(0, 9)), min_size=0, max_size=70)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(edges=edge_sets, t=st.integers(1, 4), min_size=st.integers(1, 6), block=st.integers(1, 5))
+    def check(edges, t, min_size, block):
+        df = spark.createDataFrame(sorted(edges), "ent long, el long")
+        got = {tuple(r) for r in overlap_pairs(df, "ent", "el", t, min_size=min_size, block_size=block).collect()}
+        assert got == brute_pairs(edges, t, min_size)
+
+    check()
