@@ -12,6 +12,8 @@ is the same as the plain join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,22 @@ MAX_HOT_KEYS = 1000
 SALT = 32
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(df: DataFrame, key: str | Sequence[str], max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys holding at least ``1 / max_hot_keys`` of the rows of ``df``: at most ``max_hot_keys`` rows."""
+    keys = _keys(key)
     total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") * max_hot_keys >= total).select(key, F.lit(True).alias("_hot"))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * max_hot_keys >= total).select(*keys, F.lit(True).alias("_hot"))
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner",
                    max_hot_keys: int = MAX_HOT_KEYS, salt: int = SALT, hot: DataFrame | None = None) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in inner or left, with hot keys salted.
 
@@ -35,10 +45,11 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, max_hot_keys))
+    keys = _keys(key)
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, keys, max_hot_keys))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt))
-    lhs = (left.join(hot, key, "left")
+    lhs = (left.join(hot, keys, "left")
            .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
-    rhs = (right.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot"))
-    return lhs.join(rhs, [key, "_salt"], how).drop("_salt")
+    rhs = (right.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return lhs.join(rhs, keys + ["_salt"], how).drop("_salt")

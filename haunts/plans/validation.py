@@ -24,6 +24,7 @@ from haunts.operators.checks import (
     violating_groups,
     whole_match,
 )
+from haunts.operators.joins import skew_safe_join
 from haunts.session import fresh_dir, side_by_side
 from haunts.sources.schemas import (
     CATEGORY_TYPES,
@@ -123,7 +124,8 @@ def _row_rules(tables: Mapping[str, DataFrame], name: str) -> tuple[DataFrame, l
         repeated = (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k]))
                     .groupBy(*k).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
                     .select(*k, F.lit(True).alias(f"_dup{i}")))
-        df = df.join(repeated, k, "left")
+        # A group of copies may hold a large share of a table; its rows are salted.
+        df = skew_safe_join(df, repeated, k, "left")
         dup_cols.append(F.coalesce(F.col(f"_dup{i}"), F.lit(False)))
     flags["duplicate_key"] = reduce(lambda a, b: a | b, dup_cols)
     if spec.foreign_keys:
