@@ -58,6 +58,39 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.parquet(path)
 
 
+class Workspace:
+    """Tables that one run of one job writes for itself, in one fresh folder.
+
+    ``write`` stores a table and reads it back, which cuts its lineage: a lost
+    executor costs the tasks it ran, not the steps before. ``drop`` deletes a
+    table once every step that reads it has been written, so a long job holds
+    a few steps' tables on disk and not all of them. Shuffle files go as soon
+    as the write that needed them has ended.
+    """
+
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.path = fresh_dir(spark, name)
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        before = self.spark.conf.get(self._CLEANUP, "false")
+        self.spark.conf.set(self._CLEANUP, "true")
+        try:
+            df.write.mode("error").parquet(f"{self.path}/{table}")
+        finally:
+            self.spark.conf.set(self._CLEANUP, before)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{table}")
+
+    def drop(self, *tables: str) -> None:
+        """Delete tables that this workspace has written."""
+        jvm, conf = self.spark._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for table in tables:
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{table}")
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def side_by_side(actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions from separate threads so their jobs share the cluster.
 
