@@ -134,7 +134,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
              .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
              .withColumn("first", F.least("tile", "other")).withColumn("last", F.greatest("tile", "other"))
              .withColumn("second", F.col("tile") > F.col("other")).drop("tile", "other"))
-    found = work.write(pairs.groupBy("pivot", "first", "last").applyInArrow(
+    # Comparing takes far longer than reading, so tasks aren't merged by the size of what they read.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = work.write(pairs.repartition(n, "pivot", "first", "last").groupBy("pivot", "first", "last").applyInArrow(
         _compare(size, pivots, shared, min_cosine), "a long, b long, n long"), "found")
     groups = connected_components(found.select("a", "b"), work)
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))

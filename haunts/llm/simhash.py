@@ -25,8 +25,8 @@ from haunts.session import Workspace
 SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
-#: Fingerprints in a tile. A comparing task holds two tiles.
-TILE_ROWS = 32_768
+#: Fingerprints in a tile. A comparing task holds two tiles; larger tiles are copied to fewer tasks.
+TILE_ROWS = 131_072
 
 _BITS = np.arange(64, dtype=np.uint64)
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -108,7 +108,9 @@ def near_fingerprints(distinct: DataFrame, radius: int = RADIUS, tile_rows: int
     pairs = (distinct.withColumn("own", own).withColumn("partner", F.explode(partners))
              .select("bits", "node", F.least("own", "partner").alias("first"),
                      F.greatest("own", "partner").alias("last"), (F.col("own") > F.col("partner")).alias("second")))
-    return pairs.groupBy("first", "last").applyInArrow(_compare(radius), "a long, b long")
+    # Comparing takes far longer than reading, so tasks aren't merged by the size of what they read.
+    n = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(n, "first", "last").groupBy("first", "last").applyInArrow(_compare(radius), "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS,
