@@ -1,14 +1 @@
 """Column expressions shared by the jobs."""
-
-from haunts.functions.columns import (
-    jaccard,
-    month_index,
-    month_label,
-    percent_half_even,
-    round_half_even,
-    round_half_up,
-    utc_wall_clock,
-)
-
-__all__ = ["jaccard", "month_index", "month_label", "percent_half_even", "round_half_even", "round_half_up",
-           "utc_wall_clock"]

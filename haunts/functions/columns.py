@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 def utc_wall_clock(c: Column | str) -> Column:
     """An instant (``timestamp``) as UTC wall-clock time (``timestamp_ntz``).
 
-    Independent of the session time zone.
+    Counted from 1970, so neither the session's time zone nor its clock changes matter.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(c) if isinstance(c, str) else c)
+    micros = F.unix_micros(F.col(c) if isinstance(c, str) else c)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def month_label(c: Column | str) -> Column:
@@ -28,16 +29,6 @@ def month_index(c: Column | str) -> Column:
     return F.year(col) * 12 + F.month(col)
 
 
-def round_half_even(x: Column, digits: int = 1) -> Column:
-    """Round half to even (6.25 gives 6.2), as the dashboard's shares do."""
-    return F.bround(x, digits)
-
-
-def round_half_up(x: Column, digits: int = 4) -> Column:
-    """Round half up (1/32 gives 0.0313), as SQL ``ROUND`` does."""
-    return F.round(x, digits)
-
-
 def percent_half_even(part: Column, whole: Column, digits: int = 1) -> Column:
     """``part / whole * 100`` rounded half to even; NULL when ``whole`` is 0."""
     return F.bround(F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0), digits)

@@ -47,7 +47,8 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str | Sequence[str],
         raise ValueError(f"unsupported join type {how!r}")
     keys = _keys(key)
     hot = F.broadcast(hot if hot is not None else hot_keys(left, keys, max_hot_keys))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt))
+    # The partition's number sets exact copies of a row apart and is the same when a task runs again.
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns]), F.lit(salt))
     lhs = (left.join(hot, keys, "left")
            .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))

@@ -9,7 +9,6 @@ the model reproduces the cut, not predictive power.
 
 from __future__ import annotations
 
-import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -142,18 +141,9 @@ def level_distribution(confusion: DataFrame) -> DataFrame:
         F.coalesce(F.col("p"), F.lit(0)).cast("long").alias("pred_count"))
 
 
-_MODELS: dict[int, tuple[DataFrame, str, int]] = {}
-_SHARED: dict[tuple[int, str], DataFrame] = {}
-_LOCK = threading.RLock()
-
-
 def features_of(star: Star) -> DataFrame:
     """The star's engagement features, written once per star."""
-    with _LOCK:
-        key = (id(star), "features")
-        if key not in _SHARED:
-            _SHARED[key] = materialize(engagement_features(star), "engagement_features")
-        return _SHARED[key]
+    return star.once("engagement_features", lambda: materialize(engagement_features(star), "engagement_features"))
 
 
 def cuts_of(star: Star) -> DataFrame:
@@ -162,11 +152,8 @@ def cuts_of(star: Star) -> DataFrame:
     Approximate quantiles depend on the order in which per-task sketches
     merge, so every level-based job reads this one stored pair.
     """
-    with _LOCK:
-        key = (id(star), "cuts")
-        if key not in _SHARED:
-            _SHARED[key] = materialize(engagement_cutpoints(features_of(star)), "engagement_cutpoints")
-        return _SHARED[key]
+    return star.once("engagement_cutpoints", lambda: materialize(
+        engagement_cutpoints(features_of(star)), "engagement_cutpoints"))
 
 
 def fitted(star: Star) -> tuple[DataFrame, PipelineModel, int]:
@@ -176,18 +163,15 @@ def fitted(star: Star) -> tuple[DataFrame, PipelineModel, int]:
     read a stored table, and the model is saved to the shared work folder
     for scoring.
     """
-    with _LOCK:
-        hit = _MODELS.get(id(star))
-        if hit is None:
-            rows = materialize(training_rows(features_of(star), cuts_of(star)), "engagement_rows")
-            model = train_engagement_model(rows)
-            iters = model.stages[-1].summary.totalIterations
-            path = fresh_dir(rows.sparkSession, "engagement_model")
-            model.write().save(path)
-            hit = (rows, path, iters)
-            _MODELS[id(star)] = hit
-        rows, path, iters = hit
-        return rows, PipelineModel.load(path), iters
+    def fit() -> tuple[DataFrame, str, int]:
+        rows = materialize(training_rows(features_of(star), cuts_of(star)), "engagement_rows")
+        model = train_engagement_model(rows)
+        path = fresh_dir(rows.sparkSession, "engagement_model")
+        model.write().save(path)
+        return rows, path, model.stages[-1].summary.totalIterations
+
+    rows, path, iterations = star.once("engagement_model", fit)
+    return rows, PipelineModel.load(path), iterations
 
 
 def training_summary(rows: DataFrame, model: PipelineModel, iterations: int) -> DataFrame:

@@ -1,14 +1,12 @@
 """User similarity, place co-occurrence and the place network.
 
-All pair work runs on surrogate keys. Dimensions number ids in source-id
-order, so comparing keys orders pairs exactly as comparing source ids by
-code point would; source ids and names are joined to the final rows only.
+All pair work runs on surrogate keys. Source ids are joined to the found
+pairs, and order them: surrogate keys don't follow source ids once a dimension
+has taken in newer rows.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +23,10 @@ HISTOGRAM_BINS = 25
 EDGE_THRESHOLD = 0.30
 PROMINENT_QUANTILE = 0.7
 
-_SHARED: dict[tuple[int, str], DataFrame] = {}
-_LOCK = threading.RLock()
-
 
 def _shared(star: Star, name: str, build) -> DataFrame:
     """``build(star)`` written once per star and read back by every later job."""
-    with _LOCK:
-        df = _SHARED.get((id(star), name))
-        if df is None:
-            df = materialize(build(star), name)
-            _SHARED[(id(star), name)] = df
-        return df
+    return star.once(name, lambda: materialize(build(star), name))
 
 
 def place_edges(star: Star) -> DataFrame:
@@ -76,13 +66,24 @@ def active_users(star: Star, min_places: int = MIN_PLACES) -> DataFrame:
             .select(F.col("u").alias("user_id"), "place_count"))
 
 
-def user_similarity(star: Star, min_places: int = MIN_PLACES, min_common: int = MIN_COMMON) -> DataFrame:
-    """Active user pairs with ``min_common`` shared places, scored by Jaccard (4 decimals, half up)."""
+def _in_order(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Pairs with the smaller source id first."""
+    return pairs.withColumns({a: F.least(a, b), b: F.greatest(a, b)})
+
+
+def _user_pair_scores(star: Star, min_places: int, min_common: int) -> DataFrame:
     pairs = _shared(star, f"user_pairs_{min_places}_{min_common}", lambda s: overlap_pairs(
         place_edges(s), "user_id", "place_id", min_common, min_size=min_places))
-    return (pairs.join(_user_src(star, "a", "user_a_id"), "a").join(_user_src(star, "b", "user_b_id"), "b")
-            .select("user_a_id", "user_b_id", F.col("common").alias("common_places"),
-                    jaccard(F.col("common"), F.col("size_a"), F.col("size_b")).alias("jaccard_similarity")))
+    return pairs.select("a", "b", F.col("common").alias("common_places"),
+                        jaccard(F.col("common"), F.col("size_a"), F.col("size_b")).alias("jaccard_similarity"))
+
+
+def user_similarity(star: Star, min_places: int = MIN_PLACES, min_common: int = MIN_COMMON) -> DataFrame:
+    """Active user pairs with ``min_common`` shared places, scored by Jaccard (4 decimals, half up)."""
+    pairs = (_user_pair_scores(star, min_places, min_common)
+             .join(_user_src(star, "a", "user_a_id"), "a").join(_user_src(star, "b", "user_b_id"), "b")
+             .select("user_a_id", "user_b_id", "common_places", "jaccard_similarity"))
+    return _in_order(pairs, "user_a_id", "user_b_id")
 
 
 def similarity_histogram(similarity: DataFrame, bins: int = HISTOGRAM_BINS,
@@ -122,9 +123,10 @@ def _cooccurrence_keys(star: Star, min_common: int) -> DataFrame:
 
 def place_cooccurrence(star: Star, min_common: int = MIN_COMMON) -> DataFrame:
     """Place pairs with ``min_common`` shared savers, scored by Jaccard of their saver sets."""
-    return (_cooccurrence_keys(star, min_common).join(_place_src(star, "a", "place_a_id"), "a")
-            .join(_place_src(star, "b", "place_b_id"), "b")
-            .select("place_a_id", "place_b_id", "co_savers", "similarity"))
+    pairs = (_cooccurrence_keys(star, min_common).join(_place_src(star, "a", "place_a_id"), "a")
+             .join(_place_src(star, "b", "place_b_id"), "b")
+             .select("place_a_id", "place_b_id", "co_savers", "similarity"))
+    return _in_order(pairs, "place_a_id", "place_b_id")
 
 
 def _ranked(df: DataFrame, k: int, *order: Column) -> DataFrame:
@@ -134,22 +136,27 @@ def _ranked(df: DataFrame, k: int, *order: Column) -> DataFrame:
 
 def _top_place_keys(star: Star, k: int = TOP_PLACES) -> DataFrame:
     savers = place_edges(star).groupBy("place_id").agg(F.count(F.lit(1)).alias("savers_cnt"))
-    return _ranked(savers, k, F.col("savers_cnt").desc(), F.col("place_id").asc())
+    savers = savers.join(_place_src(star, "place_id", "source"), "place_id")
+    return _ranked(savers, k, F.col("savers_cnt").desc(), F.col("source").asc()).drop("source")
 
 
 def top_places(star: Star, k: int = TOP_PLACES) -> DataFrame:
     """The ``k`` places with most distinct savers; ties by source id."""
-    top = _top_place_keys(star, k)
+    top = F.broadcast(_top_place_keys(star, k))  # k rows
     return (top.join(_place_src(star, "place_id", "p", "place_name", "country_code"), "place_id")
             .select("rank", F.col("p").alias("place_id"), "place_name", "country_code", "savers_cnt"))
 
 
 def top_place_pairs(star: Star, k: int = TOP_PAIRS, min_common: int = MIN_COMMON) -> DataFrame:
     """The ``k`` most similar co-occurring place pairs, with names and place a's country."""
-    top = _ranked(_cooccurrence_keys(star, min_common), k, F.col("similarity").desc(), F.col("a").asc(),
-                  F.col("b").asc())
-    return (top.join(F.broadcast(_place_src(star, "a", "place_a_id", "place_a_name", "country")), "a")
-            .join(_place_src(star, "b", "place_b_id", "place_b_name"), "b")
+    top = _ranked(place_cooccurrence(star, min_common), k, F.col("similarity").desc(), F.col("place_a_id").asc(),
+                  F.col("place_b_id").asc())
+    names = star.places.select(F.col("source_place_id").alias("place_a_id"),
+                               F.col("english_display_name").alias("place_a_name"), F.col("country_code").alias("country"))
+    others = names.select(F.col("place_a_id").alias("place_b_id"), F.col("place_a_name").alias("place_b_name"))
+    # The list of k pairs is the small side of both joins.
+    named = F.broadcast(top).join(names, "place_a_id")
+    return (F.broadcast(named).join(others, "place_b_id")
             .select("rank", "place_a_id", "place_b_id", "co_savers", "similarity", "place_a_name",
                     "place_b_name", "country"))
 
@@ -193,9 +200,10 @@ def _top_similarity_keys(star: Star, k: int = TOP_PLACES) -> DataFrame:
 
 def top_place_similarity(star: Star, k: int = TOP_PLACES) -> DataFrame:
     """Similarity of every pair of the ``k`` most-saved places sharing a saver."""
-    return (_top_similarity_keys(star, k).join(_place_src(star, "a", "place_a_id"), "a")
-            .join(_place_src(star, "b", "place_b_id"), "b")
-            .select("place_a_id", "place_b_id", "co_savers", "similarity"))
+    pairs = (_top_similarity_keys(star, k).join(_place_src(star, "a", "place_a_id"), "a")
+             .join(_place_src(star, "b", "place_b_id"), "b")
+             .select("place_a_id", "place_b_id", "co_savers", "similarity"))
+    return _in_order(pairs, "place_a_id", "place_b_id")
 
 
 def network_nodes(star: Star, k: int = TOP_PLACES) -> DataFrame:
@@ -244,7 +252,7 @@ def user_similarity_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def similarity_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return similarity_histogram(user_similarity(load_star(spark, source_dir)))
+    return similarity_histogram(_user_pair_scores(load_star(spark, source_dir), MIN_PLACES, MIN_COMMON))
 
 
 def place_cooccurrence_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 import threading
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from haunts.session import materialize, side_by_side
 from haunts.sources.schemas import SOURCE_ORDER
 from haunts.sources.tables import SourceError, scan_sources
 
+T = TypeVar("T")
+
 
 def _ntz(*cols: str) -> list:
     return [utc_wall_clock(c).alias(c) for c in cols]
@@ -136,8 +139,9 @@ def fact_rows(user_contents: DataFrame, content_places: DataFrame, place_propert
         if col not in user_contents.columns:
             raise SourceError(f"user_contents lacks column {col!r}")
     saves = user_contents.select("user_id", "content_id", *_ntz("created_at", "updated_at"))
-    saves = saves.join(users.select(F.col("source_user_id").alias("user_id"), F.col("id").alias("user_key")),
-                       "user_id")
+    # One account owns a large share of the saves; its rows are salted.
+    saves = skew_safe_join(saves, users.select(F.col("source_user_id").alias("user_id"), F.col("id").alias("user_key")),
+                           "user_id")
     saves = saves.join(content.select(F.col("source_content_id").alias("content_id"),
                                       F.col("id").alias("content_key")), "content_id")
     cpp = content_place_properties(content_places, place_properties, places, prop)
@@ -147,31 +151,50 @@ def fact_rows(user_contents: DataFrame, content_places: DataFrame, place_propert
                        "user_key", "content_key", "place_key", "property_key")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Star:
-    """The four dimensions and the fact, keyed by surrogate ids."""
+    """The four dimensions and the fact, keyed by surrogate ids.
+
+    Results that several jobs derive from one star are kept with it, see
+    :meth:`once`.
+    """
 
     users: DataFrame
     content: DataFrame
     places: DataFrame
     property: DataFrame
     interactions: DataFrame
+    _derived: dict[str, Any] = field(default_factory=dict, repr=False)
+    _lock: Any = field(default_factory=threading.RLock, repr=False)
+
+    def once(self, name: str, build: Callable[[], T]) -> T:
+        """``build()`` on the first call with ``name``, and the same result after that."""
+        with self._lock:
+            if name not in self._derived:
+                self._derived[name] = build()
+            return self._derived[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {"users": self.users, "content": self.content, "places": self.places,
                 "property": self.property, "interactions": self.interactions}
 
 
+_DIMENSIONS = {"users": (dim_users, "users"), "content": (dim_content, "contents"), "places": (dim_places, "places"),
+               "property": (dim_property, "property_mapping")}
+
+
+def build_dimensions(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four dimensions, written side by side as they are independent."""
+    return side_by_side({name: (lambda f=f, t=t, n=name: materialize(f(sources[t]), n))
+                         for name, (f, t) in _DIMENSIONS.items()})
+
+
 def build_star(sources: Mapping[str, DataFrame]) -> Star:
     """All five star tables from the seven sources; a missing table is an error."""
     missing = [t for t in SOURCE_ORDER if t not in sources]
     if missing:
         raise SourceError(f"missing source table(s): {', '.join(missing)}")
-    # The four dimensions are independent; their Spark jobs run side by side.
-    builds = {"users": (dim_users, "users"), "content": (dim_content, "contents"),
-              "places": (dim_places, "places"), "property": (dim_property, "property_mapping")}
-    dims = side_by_side({name: (lambda f=f, t=t, n=name: materialize(f(sources[t]), n))
-                         for name, (f, t) in builds.items()})
+    dims = build_dimensions(sources)
     users, content, places, prop = dims["users"], dims["content"], dims["places"], dims["property"]
     # The fan-out is written once: range partitioning samples its input in a
     # separate pass, which would otherwise run the joins twice.
@@ -187,36 +210,40 @@ def build_star(sources: Mapping[str, DataFrame]) -> Star:
     return Star(users, content, places, prop, interactions)
 
 
-_STARS: dict[tuple[str, str], Star] = {}
+_STARS: dict[tuple[str, str], tuple[tuple, Star]] = {}
 _LOCK = threading.RLock()
 
 
+def _source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Size, number of files and time of change of each source table."""
+    conf, state = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for table in SOURCE_ORDER:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{table}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            held = fs.getContentSummary(path)
+            state.append((table, held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 def load_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star of ``source_dir``, built once per Spark application.
+    """The star of ``source_dir``, built again whenever a source table has changed.
 
-    The five tables are written to the shared work folder on first use and
-    later jobs of the same application read them back.
+    The five tables are written to the shared work folder, and later jobs of
+    the same application read them back as long as the sources are the same.
     """
     where = source_dir.rstrip("/") if "://" in source_dir else os.path.realpath(source_dir)
     key = (spark.sparkContext.applicationId, where)
     with _LOCK:
-        star = _STARS.get(key)
-        if star is None:
-            star = build_star(scan_sources(spark, source_dir))
-            _STARS[key] = star
-        return star
-
-
-_HOT: dict[tuple[int, str], DataFrame] = {}
+        state = _source_state(spark, source_dir)
+        if key not in _STARS or _STARS[key][0] != state:
+            _STARS[key] = state, build_star(scan_sources(spark, source_dir))
+        return _STARS[key][1]
 
 
 def fact_hot_keys(star: Star, column: str) -> DataFrame:
     """Keys of one fact column holding at least 1/1000 of the fact's rows, found once per star."""
-    with _LOCK:
-        key = (id(star), column)
-        if key not in _HOT:
-            _HOT[key] = materialize(hot_keys(star.interactions, column), f"hot_{column}")
-        return _HOT[key]
+    return star.once(f"hot_{column}", lambda: materialize(hot_keys(star.interactions, column), f"hot_{column}"))
 
 
 def fact_with_source_ids(star: Star) -> DataFrame:
@@ -263,23 +290,23 @@ def wide_interactions(star: Star) -> DataFrame:
 
 
 def dim_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The users dimension of ``source_dir``'s star."""
-    return load_star(spark, source_dir).users
+    """The users dimension, built from its source table alone."""
+    return dim_users(scan_sources(spark, source_dir, names=("users",))["users"])
 
 
 def dim_content_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The content dimension of ``source_dir``'s star."""
-    return load_star(spark, source_dir).content
+    """The content dimension, built from its source table alone."""
+    return dim_content(scan_sources(spark, source_dir, names=("contents",))["contents"])
 
 
 def dim_places_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The places dimension of ``source_dir``'s star."""
-    return load_star(spark, source_dir).places
+    """The places dimension, built from its source table alone."""
+    return dim_places(scan_sources(spark, source_dir, names=("places",))["places"])
 
 
 def dim_property_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The property dimension of ``source_dir``'s star."""
-    return load_star(spark, source_dir).property
+    """The property dimension, built from its source table alone."""
+    return dim_property(scan_sources(spark, source_dir, names=("property_mapping",))["property_mapping"])
 
 
 def fact_interactions_job(spark: SparkSession, source_dir: str) -> DataFrame:

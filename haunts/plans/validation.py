@@ -133,7 +133,8 @@ def _row_rules(tables: Mapping[str, DataFrame], name: str) -> tuple[DataFrame, l
         for i, (col, parent, pcol) in enumerate(spec.foreign_keys):
             ids = (tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
                    .select(col, F.lit(True).alias(f"_has{i}")))
-            df = df.join(ids, col, "left")
+            # One parent may own a large share of the links; its rows are salted.
+            df = skew_safe_join(df, ids, col, "left")
             orphan_cols.append(F.col(col).isNotNull() & F.col(f"_has{i}").isNull())
         flags["orphan"] = reduce(lambda a, b: a | b, orphan_cols)
     if name == "users":
@@ -149,11 +150,15 @@ def _row_rules(tables: Mapping[str, DataFrame], name: str) -> tuple[DataFrame, l
     if name == "place_properties":
         flags["rank_range"] = fails(F.col("rank") > 0)
         flags["time_order"] = fails(F.col("end_at").isNull() | (F.col("end_at") >= F.col("start_at")))
-    cols = spec.columns
+    cols = tables[name].columns
     flagged = df.select(*cols, F.struct(*[v.alias(k) for k, v in flags.items()]).alias("_rules"))
     return flagged, list(flags)
 
 
+# Set-aside rows keep their NULLs and microseconds.
+_ROW_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def validate_sources(tables: Mapping[str, DataFrame], out_dir: str | None = None) -> DataFrame:
     """Violations per table and rule, zeros included.
 
@@ -170,11 +175,11 @@ def validate_sources(tables: Mapping[str, DataFrame], out_dir: str | None = None
             flagged_path = f"{out_dir}/_flagged/{name}"
             flagged.write.mode("overwrite").parquet(flagged_path)
             flagged = spark.read.parquet(flagged_path)
-            cols = SOURCES[name].columns
+            cols = tables[name].columns
             broken = F.filter(F.array(*[F.when(F.col("_rules")[r], F.lit(r)) for r in rules]),
                               lambda x: x.isNotNull())
             (flagged.where(F.size(broken) > 0)
-             .select(F.explode(broken).alias("rule"), F.to_json(F.struct(*cols)).alias("row"))
+             .select(F.explode(broken).alias("rule"), F.to_json(F.struct(*cols), _ROW_JSON).alias("row"))
              .write.mode("overwrite").parquet(f"{out_dir}/quarantine/table_name={name}"))
             ok = reduce(lambda a, b: a & b, [~F.col("_rules")[r] for r in rules])
             flagged.where(ok).select(*cols).write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
@@ -219,7 +224,7 @@ def validate_star(star_tables: Mapping[str, DataFrame]) -> DataFrame:
     bad = []
     for i, (col, parent, pcol) in enumerate(STAR["interactions"].foreign_keys):
         ids = star_tables[parent].select(F.col(pcol).alias(col), F.lit(True).alias(f"_p{i}")).distinct()
-        fact = fact.join(ids, col, "left")
+        fact = skew_safe_join(fact, ids, col, "left")
         must = col in ("user_id", "content_id")
         miss = F.col(f"_p{i}").isNull() & F.col(col).isNotNull()
         bad.append((miss | F.col(col).isNull()) if must else miss)

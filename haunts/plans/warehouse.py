@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haunts.operators.joins import skew_safe_join
 from haunts.operators.numbering import number_rows
-from haunts.plans.star import STAR_SQL, Star, load_star, user_rows
+from haunts.plans.star import STAR_SQL, Star, build_star, load_star, user_rows
 from haunts.plans.validation import validate_star
 from haunts.session import fresh_dir, materialize, side_by_side
 from haunts.sources.schemas import SOURCES, STAR_ORDER
-from haunts.sources.sinks import manifest, publish, read_version, version_paths
+from haunts.sources.sinks import SinkError, latest_version, manifest, publish, read_version, version_paths
+from haunts.sources.tables import scan_sources
 
 
 class StarCheckError(RuntimeError):
@@ -56,17 +57,17 @@ def table_counts(spark: SparkSession, version: str) -> DataFrame:
     return manifest(spark, version).select("table_name", "row_count")
 
 
-# Bucket columns of the catalog copies: the fact by user, each dimension by its id.
-BUCKET_BY = {"users": "id", "content": "id", "places": "id", "property": "id", "interactions": "user_id"}
+# Bucket columns of the catalog copies. The fact goes by content, as single users and places own large shares of it.
+BUCKET_BY = {"users": "id", "content": "id", "places": "id", "property": "id", "interactions": "content_id"}
 
 
 def import_star_tables(tables: Mapping[str, DataFrame], database: str, location: str | None = None,
                        buckets: int | None = None, bucket_by: Mapping[str, str] = BUCKET_BY) -> DataFrame:
     """Copy tables into ``database`` as managed tables, replacing earlier copies.
 
-    Creates the database when absent. Copies are bucketed (by user for the
-    fact, by id for dimensions), so per-user aggregations and joins on those
-    keys over the copies need no shuffle. Returns the row count of each copy
+    Creates the database when absent. Copies are bucketed (by content for
+    the fact, by id for dimensions), so joins and aggregations on those keys
+    over the copies need no shuffle. Returns the row count of each copy
     as read back from the catalog.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -75,6 +76,8 @@ def import_star_tables(tables: Mapping[str, DataFrame], database: str, location:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
     def copy(name: str, df: DataFrame) -> None:
+        if name in bucket_by:
+            df = df.repartition(n, bucket_by[name])  # one file per bucket
         writer = df.write.mode("overwrite").format("parquet")
         if name in bucket_by:
             writer = writer.bucketBy(n, bucket_by[name]).sortBy(bucket_by[name])
@@ -111,11 +114,26 @@ def merge_users_dimension(existing: DataFrame, users: DataFrame) -> DataFrame:
     return merge_dimension(existing, user_rows(users), "source_user_id", name="users_merge")
 
 
+def _flagged(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Facts with ``_gone`` set where ``key`` is among ``ids``; rows of keys with large shares are salted."""
+    return skew_safe_join(facts, ids.select(F.col("id").alias(key), F.lit(True).alias("_gone")), key, "left")
+
+
+def _without(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    return _flagged(facts, ids, key).where(F.col("_gone").isNull()).select(facts.columns)
+
+
+def _cleared(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Facts with ``key`` NULL where it is among ``ids``."""
+    kept = F.when(F.col("_gone").isNull(), F.col(key)).alias(key)
+    return _flagged(facts, ids, key).select([kept if c == key else F.col(c) for c in facts.columns])
+
+
 def delete_users_cascade(tables: Mapping[str, DataFrame], doomed: DataFrame) -> dict[str, DataFrame]:
     """Remove users ``doomed`` (an ``id`` column) and, by the cascade rule, all their fact rows."""
     ids = doomed.select("id").distinct()
     users = tables["users"].join(ids, "id", "left_anti")
-    facts = tables["interactions"].join(ids.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
+    facts = _without(tables["interactions"], ids, "user_id")
     return {"users": users, "interactions": facts}
 
 
@@ -123,29 +141,38 @@ def delete_places_set_null(tables: Mapping[str, DataFrame], doomed: DataFrame) -
     """Remove places ``doomed`` (an ``id`` column) and clear the place key of their fact rows."""
     ids = doomed.select("id").distinct()
     places = tables["places"].join(ids, "id", "left_anti")
-    flag = ids.select(F.col("id").alias("place_id"), F.lit(True).alias("_gone"))
-    f = tables["interactions"].join(flag, "place_id", "left")
-    facts = f.select(*[F.when(F.col("_gone").isNull(), F.col("place_id")).cast("long").alias("place_id")
-                       if c == "place_id" else F.col(c) for c in tables["interactions"].columns])
-    return {"places": places, "interactions": facts}
+    return {"places": places, "interactions": _cleared(tables["interactions"], ids, "place_id")}
+
+
+def delete_content_and_properties(tables: Mapping[str, DataFrame], content: DataFrame,
+                                  properties: DataFrame) -> dict[str, DataFrame]:
+    """Remove content with all its fact rows, and properties, whose key is cleared in theirs.
+
+    ``content`` and ``properties`` hold the ids to delete in column ``id``.
+    """
+    content, properties = content.select("id").distinct(), properties.select("id").distinct()
+    return {"content": tables["content"].join(content, "id", "left_anti"),
+            "property": tables["property"].join(properties, "id", "left_anti"),
+            "interactions": _cleared(_without(tables["interactions"], content, "content_id"), properties, "property_id")}
 
 
 def apply_delete(spark: SparkSession, root: str, version: str, changed: Mapping[str, DataFrame]) -> str:
-    """Publish ``changed`` tables as a new version; the other tables keep their folders.
+    """Publish ``changed`` tables as a version after ``version``; the other tables keep their folders.
+
+    ``version`` must be the newest under ``root``: a change made to an older
+    one would undo those made since.
 
     Changed tables are written together and committed by one manifest, so
     a dimension and its fact rows change in the same version.
     """
+    newest = latest_version(spark, root)
+    if newest.rpartition("/")[2] != version.rpartition("/")[2]:
+        raise SinkError(f"{version} is not the newest version; start from {newest}")
     tables: dict[str, DataFrame | str] = dict(version_paths(spark, version))
     tables.update(changed)
     return publish(spark, root, tables)
 
 
-def save_defaults(clock: Column) -> dict[str, Column]:
-    """What the app's database fills into an inserted save that omits a column."""
-    return {"status": F.lit("pending"), "is_deleted": F.lit(False), "created_at": clock, "updated_at": clock}
-
-
 def apply_defaults(df: DataFrame, columns: list[str], defaults: Mapping[str, Column]) -> DataFrame:
     """Fill omitted columns with their defaults; present columns keep their values, NULLs included."""
     present = set(df.columns)
@@ -160,39 +187,56 @@ def apply_defaults(df: DataFrame, columns: list[str], defaults: Mapping[str, Col
     return df.select(*out)
 
 
+def insert_defaults(table: str, clock: Column) -> dict[str, Column]:
+    """What the app's database fills into an insert of one source table that omits a column."""
+    own = {"user_contents": {"status": F.lit("pending"), "is_deleted": F.lit(False)},
+           "contents": {"status": F.lit("waiting")}, "places": {"photo_urls": F.array().cast("array<string>")},
+           "property_mapping": {"is_active": F.lit(True)},
+           "place_properties": {"priority": F.lit(0), "pinned": F.lit(False), "is_active": F.lit(True)}}
+    return {**own.get(table, {}), "created_at": clock, "updated_at": clock}
+
+
+def utc_instant(clock: dt.datetime) -> Column:
+    """A UTC wall-clock time (or a time with a zone) as a timestamp, whatever the session's time zone."""
+    clock = clock if clock.tzinfo else clock.replace(tzinfo=dt.UTC)
+    return F.timestamp_micros(F.lit((clock - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)) // dt.timedelta(microseconds=1)))
+
+
+def fill_defaults(table: str, rows: DataFrame, clock: dt.datetime) -> DataFrame:
+    """Inserts into one source table with every omitted column filled as the database would."""
+    out = apply_defaults(rows, SOURCES[table].columns, insert_defaults(table, utc_instant(clock)))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in SOURCES[table].schema.fields])
+
+
 def fill_save_defaults(saves: DataFrame, clock: dt.datetime) -> DataFrame:
     """Saves with every omitted ``user_contents`` column filled as the database would."""
-    when = F.lit(clock.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    instant = F.convert_timezone(F.lit("UTC"), F.current_timezone(), when).cast("timestamp")
-    cols = SOURCES["user_contents"].columns
-    out = apply_defaults(saves, cols, save_defaults(instant))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in SOURCES["user_contents"].schema.fields])
+    return fill_defaults("user_contents", saves, clock)
 
 
 # Jobs over a folder of source tables. Published versions go to a fresh
 # folder under the shared work folder.
 
-_PUBLISHED: dict[int, tuple[str, str, DataFrame]] = {}
-_LOCK = threading.Lock()
-
-
 def published(star: Star) -> tuple[str, str, DataFrame]:
     """(root, version, rule counts) of the refresh of ``star``, published once per star.
 
-    Copies, checks and deletes start from this version; deletes add newer
-    versions under the same root without touching it.
+    Copies, checks and deletes start from this version and leave it as it is.
     """
-    with _LOCK:
-        hit = _PUBLISHED.get(id(star))
-        if hit is None:
-            root = fresh_dir(star.users.sparkSession, "warehouse")
-            hit = (root, *refresh_warehouse(star, root))
-            _PUBLISHED[id(star)] = hit
-        return hit
+    def refresh() -> tuple[str, str, DataFrame]:
+        root = fresh_dir(star.users.sparkSession, "warehouse")
+        return root, *refresh_warehouse(star, root)
+
+    return star.once("published", refresh)
+
+
+def branch(spark: SparkSession, version: str) -> tuple[str, str]:
+    """(root, version) of a new line of versions that starts with the tables of ``version``."""
+    root = fresh_dir(spark, "warehouse")
+    return root, publish(spark, root, version_paths(spark, version))
 
 
 def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, version, _ = published(load_star(spark, source_dir))
+    """Read the sources, build the star anew and publish it; rows written per table."""
+    version, _ = refresh_warehouse(build_star(scan_sources(spark, source_dir)), fresh_dir(spark, "warehouse"))
     return table_counts(spark, version)
 
 
@@ -212,7 +256,7 @@ def validate_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def delete_users_cascade_job(spark: SparkSession, source_dir: str,
                              signed_up_before: str = "2022-07-01 00:00:00") -> DataFrame:
     """Delete users who signed up before the cutoff (UTC wall clock) and their facts."""
-    root, v1, _ = published(load_star(spark, source_dir))
+    root, v1 = branch(spark, published(load_star(spark, source_dir))[1])
     before = read_version(spark, v1)
     doomed = before["users"].where(F.col("created_at") < F.lit(signed_up_before).cast("timestamp_ntz"))
     v2 = apply_delete(spark, root, v1, delete_users_cascade(before, doomed))
@@ -225,7 +269,7 @@ def delete_users_cascade_job(spark: SparkSession, source_dir: str,
 
 def delete_places_set_null_job(spark: SparkSession, source_dir: str, country: str = "FR") -> DataFrame:
     """Delete the places of one country code and clear their facts' place key."""
-    root, v1, _ = published(load_star(spark, source_dir))
+    root, v1 = branch(spark, published(load_star(spark, source_dir))[1])
     before = read_version(spark, v1)
     doomed = before["places"].where(F.col("country_code") == country)
     v2 = apply_delete(spark, root, v1, delete_places_set_null(before, doomed))
@@ -244,6 +288,24 @@ def delete_places_set_null_job(spark: SparkSession, source_dir: str, country: st
         n_null(after["interactions"]).alias("null_place_after"))
 
 
+def delete_content_and_properties_job(spark: SparkSession, source_dir: str, platform: str = "tiktok",
+                                      category: str = "campaign") -> DataFrame:
+    """Withdraw one platform's content and one category of properties; row counts before and after."""
+    root, v1 = branch(spark, published(load_star(spark, source_dir))[1])
+    before = read_version(spark, v1)
+    v2 = apply_delete(spark, root, v1, delete_content_and_properties(
+        before, before["content"].where(F.col("platform") == platform),
+        before["property"].where(F.col("category_type") == category)))
+    after = read_version(spark, v2)
+    n = lambda df: df.agg(F.count(F.lit(1))).scalar()
+    counts = {f"{label}_{when}": n(tables[table]) for label, table in
+              (("content", "content"), ("properties", "property"), ("facts", "interactions"))
+              for when, tables in (("before", before), ("after", after))}
+    counts |= {f"null_property_{when}": n(tables["interactions"].where("property_id IS NULL"))
+               for when, tables in (("before", before), ("after", after))}
+    return spark.range(1).select([c.alias(name) for name, c in counts.items()])
+
+
 # Reference SQL (DuckDB) over the seven source tables, on the star's common
 # table expressions.
 
@@ -306,3 +368,15 @@ def _validate_star_sql() -> str:
 
 
 VALIDATE_STAR_SQL = _validate_star_sql()
+
+DELETE_CONTENT_AND_PROPERTIES_SQL = STAR_SQL + """,
+kept AS (SELECT f.* FROM fact f JOIN dim_content c ON c.source_content_id = f.source_content_id
+  WHERE c.platform IS DISTINCT FROM 'tiktok')
+SELECT (SELECT count(*) FROM dim_content) AS content_before,
+  (SELECT count(*) FROM dim_content WHERE platform IS DISTINCT FROM 'tiktok') AS content_after,
+  (SELECT count(*) FROM dim_property) AS properties_before,
+  (SELECT count(*) FROM dim_property WHERE category_type IS DISTINCT FROM 'campaign') AS properties_after,
+  (SELECT count(*) FROM fact) AS facts_before, (SELECT count(*) FROM kept) AS facts_after,
+  (SELECT count(*) FROM fact WHERE source_property_id IS NULL) AS null_property_before,
+  (SELECT count(*) FROM kept WHERE source_property_id IS NULL OR source_property_id IN
+    (SELECT source_property_id FROM dim_property WHERE category_type = 'campaign')) AS null_property_after"""

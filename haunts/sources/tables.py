@@ -8,6 +8,7 @@ them reach the Parquet reader.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,12 @@ def scan_query(spark: SparkSession, url: str, query: str, properties: Mapping[st
 def key_range_predicates(column: str, parts: int = 16) -> list[str]:
     """WHERE clauses that split a string key column into ``parts`` contiguous ranges.
 
-    Bounds are two-digit lower-case hex prefixes spread evenly over the
-    uuid key space; the first range also takes NULL and everything below,
-    the last everything above, so every row falls in exactly one range
-    whatever its case or format.
+    Bounds are whole uuids spread evenly over the key space, which a database
+    accepts for uuid columns as for text; the first range also takes NULL and
+    everything below, the last everything above, so every row falls in exactly
+    one range.
     """
-    parts = max(1, min(parts, 256))
-    bounds = [f"{i * 256 // parts:02x}" for i in range(1, parts)]
+    bounds = [str(uuid.UUID(int=(i << 128) // parts)) for i in range(1, parts)]
     if not bounds:
         return ["1 = 1"]
     preds = [f"({column} < '{bounds[0]}' OR {column} IS NULL)"]

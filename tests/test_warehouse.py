@@ -118,8 +118,8 @@ def test_catalog_copies_are_bucketed(spark):
     import io
 
     W.import_star_tables_job(spark, data_dir("sf0.001"), database="haunts_bucketed").collect()
-    per_user = spark.table("haunts_bucketed.interactions").groupBy("user_id").count()
+    per_content = spark.table("haunts_bucketed.interactions").groupBy("content_id").count()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        per_user.explain()
+        per_content.explain()
     assert "Exchange" not in out.getvalue()
