@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haunts.functions.columns import utc_wall_clock
 from haunts.session import Workspace
 
 #: Payloads from this size on are stored once and revisited.
@@ -52,8 +53,7 @@ def write_archives(pages: DataFrame, work: Workspace, captured_at: Column | None
     rows = pages.select(
         F.col("page_id").cast("long"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-        F.date_format(F.convert_timezone(None, F.lit("UTC"), captured_at.cast("timestamp_ntz")),
-                      "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
+        F.date_format(utc_wall_clock(captured_at), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
     rows = rows.withColumns({"digest": F.sha1("html"), "size": F.octet_length("html").cast("long")})
     repeated = work.write(rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
