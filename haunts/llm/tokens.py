@@ -10,6 +10,7 @@ table, so they are written and committed by Spark to any shared storage.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -29,6 +30,9 @@ BLOCK_IDS = 65_536
 KNOWN_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_PUNCTUATED = re.compile(rb"(.*[0-9A-Za-z])([!-/:-@\[-`{-~]+)", re.DOTALL)
+#: A control character that text hardly has and that is a token of its own.
+_MARK = "\x01"
 _BLOCKS = ("shard int, block int, first long, n_ids long, width int, doc_ids array<long>, ends array<long>, "
            "bits binary")
 
@@ -55,20 +59,40 @@ class _Encoder:
     def __init__(self, definition: str, by_word: bool) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
         self.known: dict[bytes, bytes] = {}
 
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """The word and the punctuation after it, so that a word is encoded once whatever follows it."""
+        found = _PUNCTUATED.fullmatch(word)
+        return found.groups() if found and not any(s in word for s in self.special) else (word,)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, cut from those of one text that has a mark between the words."""
+        if self.mark is None or not words:
+            return self._ids([w.decode() for w in words])
+        found = self._ids([f" {_MARK} ".join(w.decode() for w in words)])[0]
+        cuts = np.flatnonzero(np.frombuffer(found, "<u4") == self.mark).tolist()
+        if len(cuts) != len(words) - 1:  # a word has the mark itself
+            return self._ids([w.decode() for w in words])
+        return [found[4 * a:4 * b] for a, b in zip([0, *[c + 1 for c in cuts]], [*cuts, len(found) // 4], strict=True)]
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids([text])[0]
         words = text.encode("utf-8", "replace").split()
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
-        self.known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        new = {w: self._parts(w) for w in set(words).difference(self.known)}
+        parts = list({p for found in new.values() for p in found}.difference(self.known))
+        self.known.update(zip(parts, self._word_ids(parts), strict=True))
+        self.known.update((w, b"".join(map(self.known.__getitem__, found))) for w, found in new.items())
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -84,8 +108,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, order_by: Sequ
 
     Null texts are empty and have only the end id; rows with a null doc_id
     come first, repeated rows stay repeated. ``by_word`` is for tokenizers to
-    which white space is only a separator: each distinct word is then encoded
-    once. The file is read here and sent to the tasks.
+    which white space only separates and punctuation after a word is a token of
+    its own: each distinct word is then encoded once. The file is read here and
+    sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
