@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haunts.functions.columns import jaccard
+from haunts.operators.components import connected_components
+from haunts.operators.joins import skew_safe_join
 from haunts.operators.pairs import overlap_pairs
 from haunts.plans.star import STAR_SQL, Star, load_star
-from haunts.session import materialize
+from haunts.session import Workspace, materialize
 
 MIN_PLACES = 5
 MIN_COMMON = 3
@@ -129,6 +131,24 @@ def place_cooccurrence(star: Star, min_common: int = MIN_COMMON) -> DataFrame:
     return _in_order(pairs, "place_a_id", "place_b_id")
 
 
+def place_groups(star: Star, threshold: float = EDGE_THRESHOLD, min_common: int = MIN_COMMON) -> DataFrame:
+    """Groups of places that the same people save: place_id, group_id and group_size.
+
+    Co-occurring places of similarity ``threshold`` or more are linked, and a
+    group is all that can be reached over links. It is named by its smallest
+    place id. Places without a link are in no group.
+    """
+    links = _cooccurrence_keys(star, min_common).where(F.col("similarity") >= threshold).select("a", "b")
+    work = Workspace(star.users.sparkSession, "place_groups")
+    found = connected_components(links, work)
+    members = found.union(found.select("component", "component").distinct())
+    members = work.write(members.join(_place_src(star, "node", "place_id"), "node").select("place_id", "component"), "members")
+    groups = members.groupBy("component").agg(
+        F.min("place_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    # Most places may end up in one group.
+    return skew_safe_join(members, groups, "component").select("place_id", "group_id", "group_size")
+
+
 def _ranked(df: DataFrame, k: int, *order: Column) -> DataFrame:
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -259,6 +279,10 @@ def place_cooccurrence_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return place_cooccurrence(load_star(spark, source_dir))
 
 
+def place_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return place_groups(load_star(spark, source_dir))
+
+
 def top_places_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_places(load_star(spark, source_dir))
 
@@ -404,3 +428,9 @@ FROM nodes, (SELECT quantile_cont(savers, 0.7) AS th FROM nodes) WHERE savers >=
 
 NETWORK_SUMMARY_SQL = STAR_SQL + _TOP_SIM + _NODES + """
 SELECT (SELECT count(*) FROM nodes) AS nodes, (SELECT count(*) FROM tsim WHERE similarity >= 0.30) AS edges"""
+
+PLACE_GROUPS_SQL = f"""
+WITH RECURSIVE links AS (SELECT place_a_id AS a, place_b_id AS b FROM ({PLACE_COOCCURRENCE_SQL}) WHERE similarity >= 0.3),
+both_ways AS (FROM links UNION ALL SELECT b, a FROM links),
+reach AS (FROM both_ways UNION SELECT r.a, n.b FROM reach r JOIN both_ways n ON n.a = r.b)
+SELECT a AS place_id, min(b) AS group_id, count(*) AS group_size FROM reach GROUP BY 1"""

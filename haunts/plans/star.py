@@ -49,8 +49,8 @@ def dim_users(users: DataFrame) -> DataFrame:
     return number_rows(user_rows(users), ["source_user_id"], name="dim_users")
 
 
-def dim_content(contents: DataFrame) -> DataFrame:
-    """Content dimension: latest row per source id; ``preview_image_url`` becomes ``thumbnail_url``.
+def content_rows(contents: DataFrame) -> DataFrame:
+    """Content dimension rows without ids: latest row per source id.
 
     ``platform`` and ``platform_id`` came with a later app version and are
     NULL when the extract lacks them.
@@ -62,13 +62,17 @@ def dim_content(contents: DataFrame) -> DataFrame:
                            F.col("preview_image_url").alias("thumbnail_url"), "description",
                            "created_at", "updated_at")
     latest = latest_per_key(slim, ["id"])
-    dim = latest.select(F.col("id").alias("source_content_id"), "platform", "platform_id", "url",
-                        "thumbnail_url", "description", *_ntz("created_at", "updated_at"))
-    return number_rows(dim, ["source_content_id"], name="dim_content")
+    return latest.select(F.col("id").alias("source_content_id"), "platform", "platform_id", "url",
+                         "thumbnail_url", "description", *_ntz("created_at", "updated_at"))
 
 
-def dim_places(places: DataFrame) -> DataFrame:
-    """Places dimension, narrowed to the star's types.
+def dim_content(contents: DataFrame) -> DataFrame:
+    """Content dimension: latest row per source id; ``preview_image_url`` becomes ``thumbnail_url``."""
+    return number_rows(content_rows(contents), ["source_content_id"], name="dim_content")
+
+
+def place_rows(places: DataFrame) -> DataFrame:
+    """Places dimension rows without ids, narrowed to the star's types.
 
     Rating, latitude and longitude are rounded half up to decimal(2,1),
     (10,8) and (11,8); a value that does not fit becomes NULL. A country
@@ -82,25 +86,33 @@ def dim_places(places: DataFrame) -> DataFrame:
     slim = places.select("id", *text, "rating", "latitude", "longitude", "country_code", *area,
                          "created_at", "updated_at")
     latest = latest_per_key(slim, ["id"])
-    dim = latest.select(
+    return latest.select(
         F.col("id").alias("source_place_id"), *text,
         F.col("rating").try_cast("decimal(2,1)").alias("rating"),
         F.col("latitude").try_cast("decimal(10,8)").alias("latitude"),
         F.col("longitude").try_cast("decimal(11,8)").alias("longitude"),
         F.when(F.char_length("country_code") <= 2, F.col("country_code")).alias("country_code"),
         *area, *_ntz("created_at", "updated_at"))
-    return number_rows(dim, ["source_place_id"], name="dim_places")
 
 
-def dim_property(property_mapping: DataFrame) -> DataFrame:
-    """Property dimension from the curated list, inactive entries included."""
+def dim_places(places: DataFrame) -> DataFrame:
+    """Places dimension: latest row per source id, narrowed to the star's types."""
+    return number_rows(place_rows(places), ["source_place_id"], name="dim_places")
+
+
+def property_rows(property_mapping: DataFrame) -> DataFrame:
+    """Property dimension rows without ids: the curated list, inactive entries included."""
     slim = property_mapping.select("id", F.col("english_display_name").alias("english_name"),
                                    F.col("zhtw_display_name").alias("zhtw_name"), "emoji", "category_type",
                                    "created_at", "updated_at")
     latest = latest_per_key(slim, ["id"])
-    dim = latest.select(F.col("id").alias("source_property_id"), "english_name", "zhtw_name", "emoji",
-                        "category_type", *_ntz("created_at", "updated_at"))
-    return number_rows(dim, ["source_property_id"], name="dim_property")
+    return latest.select(F.col("id").alias("source_property_id"), "english_name", "zhtw_name", "emoji",
+                         "category_type", *_ntz("created_at", "updated_at"))
+
+
+def dim_property(property_mapping: DataFrame) -> DataFrame:
+    """Property dimension from the curated list, inactive entries included."""
+    return number_rows(property_rows(property_mapping), ["source_property_id"], name="dim_property")
 
 
 FACT_ORDER = ["source_user_id", "source_content_id", "source_place_id", "source_property_id",
@@ -189,12 +201,15 @@ def build_dimensions(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
                          for name, (f, t) in _DIMENSIONS.items()})
 
 
-def build_star(sources: Mapping[str, DataFrame]) -> Star:
-    """All five star tables from the seven sources; a missing table is an error."""
+def build_star(sources: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame] | None = None) -> Star:
+    """All five star tables from the seven sources; a missing table is an error.
+
+    ``dimensions`` may pass dimensions that have their ids already.
+    """
     missing = [t for t in SOURCE_ORDER if t not in sources]
     if missing:
         raise SourceError(f"missing source table(s): {', '.join(missing)}")
-    dims = build_dimensions(sources)
+    dims = dimensions or build_dimensions(sources)
     users, content, places, prop = dims["users"], dims["content"], dims["places"], dims["property"]
     # The fan-out is written once: range partitioning samples its input in a
     # separate pass, which would otherwise run the joins twice.

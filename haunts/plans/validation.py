@@ -8,7 +8,7 @@ quarantine of violating rows and the remaining rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -193,44 +193,64 @@ def validate_sources(tables: Mapping[str, DataFrame], out_dir: str | None = None
     return _union([counts[name] for name in SOURCE_ORDER])
 
 
+def _repeated_key_rows(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Rows that share the value of at least one of ``keys`` with another row, as column ``unique``."""
+    repeated = []
+    for i, key in enumerate(keys):
+        again = (df.where(F.col(key[0]).isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
+                 .where(F.col("_c") > 1).select(*key, F.lit(True).alias(f"_d{i}")))
+        df = df.join(again, list(key), "left")
+        repeated.append(F.col(f"_d{i}").isNotNull())
+    return df.agg(F.count_if(reduce(lambda a, b: a | b, repeated)).alias("unique"))
+
+
+def _foreign_key_rows(star_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact rows with a key that its dimension lacks or a missing mandatory key, as column ``foreign_key``.
+
+    The distinct keys are looked up in the dimensions; the fact itself only
+    meets those not found, which a sound star has none of.
+    """
+    fact, bad = star_tables["interactions"], []
+    for i, (col, parent, pcol) in enumerate(STAR["interactions"].foreign_keys):
+        keys = star_tables["interactions"].select(col).where(F.col(col).isNotNull()).distinct()
+        unknown = keys.join(star_tables[parent].select(F.col(pcol).alias(col)), col, "left_anti")
+        fact = fact.join(unknown.withColumn(f"_u{i}", F.lit(True)), col, "left")
+        bad.append(F.col(f"_u{i}").isNotNull())
+        if col in ("user_id", "content_id"):
+            bad.append(F.col(col).isNull())
+    return fact.agg(F.count_if(reduce(lambda a, b: a | b, bad)).alias("foreign_key"))
+
+
 def validate_star(star_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Key, foreign-key and width rules of the five star tables, zeros included."""
+    """Key, foreign-key and width rules of the five star tables, zeros included.
+
+    One grouping by id answers every rule that doesn't need another key.
+    """
     out = []
 
-    def row(table: str, rule: str, n: Column) -> DataFrame:
-        return star_tables[table].agg(n.cast("long").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+    def rules(table: str, counts: DataFrame) -> None:
+        out.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                     F.coalesce(F.col(rule), F.lit(0)).cast("long").alias("violations"))
+            for rule in counts.columns])).alias("s")).select("s.*"))
 
     for name in STAR_ORDER:
-        spec = STAR[name]
-        df = star_tables[name]
-        out.append(row(name, "not_null", F.count_if(reduce(lambda a, b: a | b,
-                                                          [F.col(c).isNull() for c in spec.required]))))
-        dup = []
-        for i, key in enumerate(spec.keys):
-            k = list(key)
-            rep = (df.where(F.col(k[0]).isNotNull()).groupBy(*k).agg(F.count(F.lit(1)).alias("_c"))
-                   .where(F.col("_c") > 1).select(*k, F.lit(True).alias(f"_d{i}")))
-            df = df.join(rep, k, "left")
-            dup.append(F.col(f"_d{i}").isNotNull())
-        out.append(df.agg(F.count_if(reduce(lambda a, b: a | b, dup)).cast("long").alias("violations"))
-                   .select(F.lit(name).alias("table_name"), F.lit("unique").alias("rule"), "violations"))
-        t = star_tables[name]
-        n = t.agg(F.count(F.lit(1))).scalar()
-        in_range = F.count_distinct(F.when(F.col("id").between(1, n), F.col("id")))
-        out.append(t.agg((F.lit(2) * (F.count(F.lit(1)) - in_range)).cast("long").alias("violations"))
-                   .select(F.lit(name).alias("table_name"), F.lit("gap_free").alias("rule"), "violations"))
-    fact = star_tables["interactions"]
-    bad = []
-    for i, (col, parent, pcol) in enumerate(STAR["interactions"].foreign_keys):
-        ids = star_tables[parent].select(F.col(pcol).alias(col), F.lit(True).alias(f"_p{i}")).distinct()
-        fact = skew_safe_join(fact, ids, col, "left")
-        must = col in ("user_id", "content_id")
-        miss = F.col(f"_p{i}").isNull() & F.col(col).isNotNull()
-        bad.append((miss | F.col(col).isNull()) if must else miss)
-    out.append(fact.agg(F.count_if(reduce(lambda a, b: a | b, bad)).cast("long").alias("violations"))
-               .select(F.lit("interactions").alias("table_name"), F.lit("foreign_key").alias("rule"), "violations"))
-    out.append(row("places", "width", F.count_if(fails(F.char_length("country_code") <= 2))))
+        spec, df = STAR[name], star_tables[name]
+        n = df.agg(F.count(F.lit(1))).scalar()
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
+        too_wide = fails(F.char_length("country_code") <= 2) if name == "places" else F.lit(False)
+        by_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing"),
+                                     F.count_if(too_wide).alias("wide"))
+        found = [F.sum("missing").alias("not_null"),
+                 (2 * (F.sum("rows") - F.count_if(F.col("id").between(1, n)))).alias("gap_free")]
+        if name == "places":
+            found.append(F.sum("wide").alias("width"))
+        if list(map(list, spec.keys)) == [["id"]]:
+            found.append(F.sum(F.when(F.col("id").isNotNull() & (F.col("rows") > 1), F.col("rows"))).alias("unique"))
+        else:
+            rules(name, _repeated_key_rows(df, spec.keys))
+        rules(name, by_id.agg(*found))
+    rules("interactions", _foreign_key_rows(star_tables))
     return _union(out)
 
 

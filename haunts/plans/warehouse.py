@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from haunts.operators.joins import skew_safe_join
 from haunts.operators.numbering import number_rows
-from haunts.plans.star import STAR_SQL, Star, build_star, load_star, user_rows
+from haunts.plans.star import (STAR_SQL, Star, build_star, content_rows, fact_with_source_ids, load_star, place_rows,
+                               property_rows, user_rows)
 from haunts.plans.validation import validate_star
 from haunts.session import fresh_dir, materialize, side_by_side
 from haunts.sources.schemas import SOURCES, STAR_ORDER
@@ -114,6 +115,55 @@ def merge_users_dimension(existing: DataFrame, users: DataFrame) -> DataFrame:
     return merge_dimension(existing, user_rows(users), "source_user_id", name="users_merge")
 
 
+_UPDATED = {"users": (user_rows, "users", "source_user_id"), "content": (content_rows, "contents", "source_content_id"),
+            "places": (place_rows, "places", "source_place_id"),
+            "property": (property_rows, "property_mapping", "source_property_id")}
+
+
+def update_star(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]) -> str:
+    """Bring the newest star under ``root`` up to date with newer extracts and publish it as the next version.
+
+    Dimension rows keep their ids, new ones are numbered after them, and rows
+    that the extracts no longer hold stay. The fact is derived anew with these
+    ids, since its link tables have no keys or times to tell what changed.
+    Nothing is visible until the version is committed, so a stopped update can
+    be run again, and repeating a finished one changes no dimension.
+    """
+    before = read_version(spark, latest_version(spark, root))
+    dimensions = side_by_side({
+        name: (lambda n=name, rows=rows, t=table, key=key: materialize(
+            merge_dimension(before[n], rows(sources[t]), key, name=f"{n}_merge"), f"{n}_merged"))
+        for name, (rows, table, key) in _UPDATED.items()})
+    version, _ = refresh_warehouse(build_star(sources, dimensions), root)
+    return version
+
+
+def star_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows per table before and after, and how many only one of the two stars holds.
+
+    Rows are compared with source ids in place of surrogate ids. Repeated rows
+    count as often as they occur; a changed row counts as removed and as added.
+    """
+    facts = {id(t): fact_with_source_ids(Star(**{n: t[n] for n in STAR_ORDER})) for t in (before, after)}
+    counts = []
+    for name in STAR_ORDER:
+        old, new = ((facts[id(t)] if name == "interactions" else t[name]).drop("id") for t in (before, after))
+        columns = old.columns
+        both = old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+            new.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+        rows = both.groupBy(*columns).agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+        counts.append(rows.agg(
+            total(F.col("old")).alias("rows_before"), total(F.col("new")).alias("rows_after"),
+            total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("rows_removed"),
+            total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("rows_added"))
+            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "rows_removed", "rows_added"))
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _flagged(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Facts with ``_gone`` set where ``key`` is among ``ids``; rows of keys with large shares are salted."""
     return skew_safe_join(facts, ids.select(F.col("id").alias(key), F.lit(True).alias("_gone")), key, "left")

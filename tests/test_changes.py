@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haunts.functions.columns import utc_wall_clock
 from haunts.operators.joins import skew_safe_join
 from haunts.plans import network, star, validation, warehouse
-from haunts.sources.sinks import SinkError, publish
+from haunts.sources.sinks import SinkError, latest_version, publish, read_version
 from haunts.sources.tables import scan_sources
 from tests.conftest import data_dir, rows_of, write_sources
 from tests.fixtures import content, link, place, save, tables, ts, user
@@ -106,3 +106,24 @@ def test_a_delete_must_start_from_the_newest_version(spark, scratch):
     warehouse.apply_delete(spark, f"{scratch}/out", v1, gone)
     with pytest.raises(SinkError, match="newest"):
         warehouse.apply_delete(spark, f"{scratch}/out", v1, gone)
+
+
+def test_update_keeps_ids_and_equals_a_full_refresh(spark, scratch):
+    old = tables(users=[user("b"), user("d")], contents=[content("c")], places=[place("p")],
+                 saves=[save("b", "c"), save("b", "c"), save("x", "c")], links=[link("c", "p"), link("c", "q")])
+    new = tables(users=[user("a"), user("b", name="new", updated=ts(2025, 1, 1)), user("d"), user("x")], contents=[content("c")],
+                 places=[place("p"), place("q")], saves=old["user_contents"], links=old["content_places"])
+    before = star.build_star(scan_sources(spark, write_sources(spark, f"{scratch}/old", old)))
+    sources = scan_sources(spark, write_sources(spark, f"{scratch}/new", new))
+    first, _ = warehouse.refresh_warehouse(before, f"{scratch}/root")
+    for _ in range(2):  # the second update finds nothing new
+        version = warehouse.update_star(spark, f"{scratch}/root", sources)
+        assert version == latest_version(spark, f"{scratch}/root")
+        after = read_version(spark, version)
+        assert {r.source_user_id: r.id for r in after["users"].collect()} == {"b": 1, "d": 2, "a": 3, "x": 4}
+    full = star.build_star(sources).tables()
+    assert all(r.rows_removed == r.rows_added == 0 for r in warehouse.star_changes(full, after).collect())
+    changes = {r.table_name: tuple(r)[1:] for r in warehouse.star_changes(read_version(spark, first), after).collect()}
+    # Two saves of two links each, of which q was unknown; then those of x come in.
+    assert changes == {"users": (2, 4, 1, 3), "content": (1, 1, 0, 0), "places": (1, 2, 0, 1), "property": (0, 0, 0, 0),
+                       "interactions": (4, 6, 2, 4)}

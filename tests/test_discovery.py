@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from haunts.plans import discovery as D
+from haunts.plans import network as N
 from haunts.plans import warehouse as W
 from haunts.plans.star import build_star
 from haunts.sources.tables import scan_sources
@@ -20,6 +21,7 @@ from tests.fixtures import content, place, save, tables, ts, user
     (D.place_properties_valid_at_job, D.PLACE_PROPERTIES_VALID_AT_SQL),
     (D.user_place_recommendations_job, D.USER_PLACE_RECOMMENDATIONS_SQL),
     (D.rolling_active_users_job, D.ROLLING_ACTIVE_USERS_SQL),
+    (N.place_groups_job, N.PLACE_GROUPS_SQL),
     (W.delete_content_and_properties_job, W.DELETE_CONTENT_AND_PROPERTIES_SQL),
 ])
 def test_matches_reference_sql(spark, folder, job, sql):

@@ -9,6 +9,7 @@ import pytest
 
 from haunts.plans import dashboard as D
 from haunts.plans import engagement as E
+from haunts.plans import nearby as P
 from haunts.plans import network as N
 from haunts.plans import star as S
 from haunts.plans import validation as V
@@ -18,7 +19,7 @@ from haunts.plans import warehouse as H
 from haunts.sources import tables as T
 from haunts.streaming import saves as SV
 
-JOBS = [getattr(m, name) for m in (T, S, V, D, E, N, H, SV) for name in sorted(vars(m))
+JOBS = [getattr(m, name) for m in (T, S, V, D, E, N, P, H, SV) for name in sorted(vars(m))
         if name.endswith("_job") and callable(getattr(m, name)) and getattr(m, name).__module__ == m.__name__]
 
 
