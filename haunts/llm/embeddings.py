@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.llm.components import LocalComponents, connected_components
+from haunts.llm.components import LocalComponents
+from haunts.operators.components import connected_components
 from haunts.session import Workspace
 
 MIN_COSINE = 0.9
