@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.session import materialize
+from haunts.session import Workspace, materialize
 
 
 def _sort_col(c: str | Column) -> Column:
@@ -25,7 +25,7 @@ def _sort_col(c: str | Column) -> Column:
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], id_col: str = "id",
-                num_partitions: int | None = None, name: str = "numbered") -> DataFrame:
+                num_partitions: int | None = None, name: str = "numbered", work: Workspace | None = None) -> DataFrame:
     """Add ``id_col`` = 1-based rank of each row by ``order_by`` (NULLs first).
 
     Rows equal in every ``order_by`` column get consecutive numbers in an
@@ -34,7 +34,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], id_col: str = "id",
     The range-partitioned and locally numbered rows are written to the
     shared work folder before the partition sizes are counted, so the
     sampled boundaries, partition ids and positions are fixed once and
-    survive lost executors. The offsets table has one row per partition,
+    survive lost executors. Callers that write the result elsewhere pass
+    their own ``work`` and drop table ``name`` from it. The offsets table has one row per partition,
     which is what bounds its broadcast.
     """
     spark = df.sparkSession
@@ -45,7 +46,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], id_col: str = "id",
              .withColumn("_part", F.spark_partition_id())
              # monotonically_increasing_id = (partition << 33) + position in partition
              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    local = materialize(local, name)
+    local = work.write(local, name) if work else materialize(local, name)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

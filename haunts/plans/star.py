@@ -24,7 +24,7 @@ from haunts.functions.columns import utc_wall_clock
 from haunts.operators.dedup import latest_per_key
 from haunts.operators.joins import hot_keys, skew_safe_join
 from haunts.operators.numbering import number_rows
-from haunts.session import materialize, side_by_side
+from haunts.session import Workspace, materialize, side_by_side
 from haunts.sources.schemas import SOURCE_ORDER
 from haunts.sources.tables import SourceError, scan_sources
 
@@ -213,15 +213,18 @@ def build_star(sources: Mapping[str, DataFrame], dimensions: Mapping[str, DataFr
     users, content, places, prop = dims["users"], dims["content"], dims["places"], dims["property"]
     # The fan-out is written once: range partitioning samples its input in a
     # separate pass, which would otherwise run the joins twice.
-    rows = materialize(fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
-                                 users, content, places, prop), "fact_rows")
-    numbered = number_rows(rows, FACT_ORDER, name="fact")
+    work = Workspace(users.sparkSession, "fact")
+    rows = work.write(fact_rows(sources["user_contents"], sources["content_places"], sources["place_properties"],
+                                users, content, places, prop), "rows")
+    numbered = number_rows(rows, FACT_ORDER, name="numbered", work=work)
+    work.drop("rows")
     # Rows are sorted by save time inside each file, so Parquet row-group
     # statistics let time-window filters skip most of the fact.
     interactions = materialize(numbered.select(
         "id", F.col("user_key").alias("user_id"), F.col("content_key").alias("content_id"),
         F.col("place_key").alias("place_id"), F.col("property_key").alias("property_id"),
         "created_at", "updated_at").sortWithinPartitions("created_at"), "interactions")
+    work.drop("numbered")
     return Star(users, content, places, prop, interactions)
 
 
