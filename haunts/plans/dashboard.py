@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from haunts.functions.columns import month_index, month_label, percent_half_even
 from haunts.operators.joins import skew_safe_join
-from haunts.plans.star import STAR_SQL, Star, load_star
+from haunts.plans.star import STAR_SQL, Star, fact_hot_keys, load_star
 
 POWER_SAVES = 100
 CASUAL_SAVES = 20
@@ -157,7 +157,8 @@ def country_markets(star: Star) -> DataFrame:
     pairs = (star.interactions.where(F.col("place_id").isNotNull())
              .groupBy("user_id", "place_id").agg(F.count(F.lit(1)).alias("n")))
     places = star.places.select(F.col("id").alias("place_id"), F.col("country_code").alias("country"))
-    return (skew_safe_join(pairs, places.where(F.col("country").isNotNull()), "place_id")
+    return (skew_safe_join(pairs, places.where(F.col("country").isNotNull()), "place_id",
+                           hot=fact_hot_keys(star, "place_id"))
             .groupBy("country").agg(F.count_distinct("user_id").alias("active_users"),
                                     F.count_distinct("place_id").alias("unique_places"),
                                     F.sum("n").cast("long").alias("total_saves")))
