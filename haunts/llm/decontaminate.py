@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haunts.llm.names import free_name
 from haunts.session import Workspace
 
 WINDOW_WORDS = 10
@@ -101,20 +102,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     size = F.coalesce(F.size(F.split("text", r"[^0-9A-Za-z\x80-\x{10FFFF}]+")), F.lit(0))
     passes = max(1, -(-(items.agg(F.sum(size)).first()[0] or 0) // words_per_pass))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    work = Workspace(spark, "decontaminate")
+    work, more = Workspace(spark, "decontaminate"), free_name(docs, f"{into}_new")
     for k in range(passes):
         scan = _scanner(spark, items.where(part == k).distinct().collect(), window_words)
         if k:
             docs = work.write(docs, f"pass-{k}")
             if k > 1:
                 work.drop(f"pass-{k - 1}")
-        docs = docs.withColumn(f"{into}_new" if k else into, scan(F.col("text").cast("string")))
+        docs = docs.withColumn(more if k else into, scan(F.col("text").cast("string")))
         if k:
-            old, new = F.col(into), F.col(f"{into}_new")
+            old, new = F.col(into), F.col(more)
             docs = docs.withColumn(into, F.struct(
                 new["n_words"].alias("n_words"),
                 F.array_sort(F.array_union(old["hit"], new["hit"])).alias("hit"),
-                F.array_union(old["items"], new["items"]).alias("items"))).drop(f"{into}_new")
+                F.array_union(old["items"], new["items"]).alias("items"))).drop(more)
     return docs
 
 
@@ -141,7 +142,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, spans_only: bool = Fals
     The columns of ``docs`` stay as they are, and so does every document that
     shares no window with the benchmark.
     """
-    into = "_found"
+    into = free_name(docs, "_found")
     found = find_passages(docs, benchmark, window_words, into=into)
     if spans_only:
         return found.withColumn("text", F.arrow_udf(_without, "string")("text", F.col(into)["hit"])).drop(into)

@@ -76,8 +76,8 @@ def tempered_shares(counts: Mapping[str, int], exponent: float = EXPONENT, perio
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block_docs: int = BLOCK_DOCS,
-                source: str = "source") -> DataFrame:
-    """Add ``position``, from 0 without gaps: each row's place in the mix.
+                source: str = "source", into: str = "position") -> DataFrame:
+    """Add column ``into``, from 0 without gaps: each row's place in the mix.
 
     ``weights`` maps sources to whole shares; without it the ``MAX_SOURCES``
     largest sources are weighted by :func:`tempered_shares`. Sources without a
@@ -85,6 +85,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
     the weight given for ``None``. Every row is kept. A source's documents
     come in an order that is random but the same every time. The last block of
     a source may be short; sources that run out leave the rest to the others.
+    Any column that ``docs`` has under the name ``into`` is replaced.
     """
     name = F.col(source).cast("string")
     if weights is None:
@@ -95,8 +96,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
         known = [s for s in weights if s is not None]
     # A leading letter tells the pooled rest from any source's name.
     group = F.when(name.isin(known), F.concat(F.lit("s"), name)).otherwise(F.lit("-")) if known else F.lit("-")
-    rows = docs.withColumn("_group", group).withColumn("_key", F.xxhash64("doc_id", F.lit(7)))
-    numbered = number_rows(rows, ["_group", "_key", "doc_id"], "_number", name="mix")
+    # The row travels as one column, so its columns may have any name.
+    rows = docs.select(F.struct("*").alias("_row"), group.alias("_group"), F.xxhash64("doc_id", F.lit(7)).alias("_key"),
+                       F.col("doc_id").alias("_id"))
+    numbered = number_rows(rows, ["_group", "_key", "_id"], "_number", name="mix")
     # At most MAX_SOURCES + 1 rows, or one for each weight.
     found = {r["_group"]: (r["first"], r["n"]) for r in numbered.groupBy("_group").agg(
         F.min("_number").alias("first"), F.count(F.lit(1)).alias("n")).collect()}
@@ -121,8 +124,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, block
     placed = (numbered.alias("r").join(F.broadcast(table.alias("p")), F.col("r._group") == F.col("p._group"))
               .where((block >= F.col("_from")) & (block < F.col("_to"))).withColumn("_slot", slot))
     position = F.col("_slot") * block_docs + number % block_docs - missing
-    return placed.select(*[F.col(f"r.`{c}`") for c in docs.columns if c != "position"],
-                         position.cast("long").alias("position"))
+    return placed.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != into.lower()],
+                         position.cast("long").alias(into))
 
 
 def mix_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
