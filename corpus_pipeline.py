@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.llm import decontaminate, mixing, quality, simhash, tokens
+from haunts.llm.names import free_name
 from haunts.session import Workspace
 
 
@@ -17,13 +18,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     model = quality.fit_quality(docs, labels.where(~quality.held_out()))
-    return quality.score_quality(docs, model, "_score").where(F.col("_score") >= quality.GOOD_FROM).drop("_score")
+    score = free_name(docs, "_score")
+    return quality.score_quality(docs, model, score).where(F.col(score) >= quality.GOOD_FROM).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates.
 
-    Rows with a null doc_id can't be told apart and stay.
+    Rows with a null doc_id can't be told apart and stay. Rows that share a
+    doc_id are one document and stay or go together.
     """
     groups = simhash.simhash_groups(docs)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
@@ -40,9 +43,10 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
     The order is that of the files' names and of the rows within each file.
     """
-    mixed = mixing.mix_sources(docs)
+    place = free_name(docs, "position")
+    mixed = mixing.mix_sources(docs, into=place)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return mixed.repartitionByRange(n, "position").sortWithinPartitions("position").select(docs.columns)
+    return mixed.repartitionByRange(n, place).sortWithinPartitions(place).select(docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
