@@ -146,10 +146,12 @@ def test_chat_log_is_folded_and_rendered(spark):
 def test_pipeline_stages_on_odd_rows(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    more = ["score", "_score", "_found", "Position", "_group", "_row", "_part", "bits", "component_id"]
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs.withColumn("score", docs["doc_id"]), folder)
-        assert kept.columns == [*docs.columns, "score"], name
-        assert 0 < kept.count() <= docs.count()
+        kept = stage(spark, docs.withColumns({c: docs["doc_id"] for c in more}), folder)
+        assert kept.columns == [*docs.columns, *more], name
+        rows = kept.select("doc_id", *more).collect()
+        assert 0 < len(rows) <= docs.count() and all(set(r) == {r.doc_id} for r in rows), name
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
