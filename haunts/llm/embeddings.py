@@ -1,6 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A few hundred vectors of the table serve as reference points. Each vector is
+A few hundred vectors of the table serve as reference points. They lie far
+apart, so that a dense group, however large, doesn't supply many of them: its
+members would otherwise be told apart by chance alone. Each vector is
 described by its nearest reference points in order, and listed under each of
 them. Two vectors are compared only where they share a list, only if they have
 enough reference points in common, and only in the list of the first they
@@ -22,8 +24,12 @@ from haunts.operators.components import connected_components
 from haunts.session import Workspace
 
 MIN_COSINE = 0.9
-#: Reference points: the vectors with the smallest hashes, a bounded sample. A multiple of 64.
+#: Reference points, at most.
 PIVOTS = 256
+#: Vectors that the reference points are chosen from and tried on: up to twice as many.
+SAMPLE = 2048
+#: Share of the sample's near pairs that the index must find; with fewer reference points it finds more.
+RECALL = 0.98
 #: Nearest reference points that describe a vector.
 NEAREST = 8
 #: Reference points that two vectors must share to be compared. At cosine 0.9 over 99% of pairs do.
@@ -59,6 +65,32 @@ def _masks(described: np.ndarray, pivots: int) -> np.ndarray:
     return out
 
 
+def _found(sample: np.ndarray, points: np.ndarray, nearest: int, shared: int, min_cosine: float) -> float:
+    """Share of the near pairs of ``sample`` that have enough of ``points`` in common."""
+    masks = _masks(describe(sample, points, min(nearest, len(points))), len(points))
+    near, found = 0, 0
+    for i in range(0, len(sample), 256):
+        a, b = np.nonzero(np.triu(sample[i:i + 256] @ sample.T >= min_cosine, i + 1))
+        near += len(a)
+        found += (np.bitwise_count(masks[i + a] & masks[b]).sum(axis=1) >= min(shared, len(points))).sum()
+    return found / near if near else 1.0
+
+
+def spread_points(sample: np.ndarray, count: int, nearest: int, shared: int, min_cosine: float) -> np.ndarray:
+    """At most ``count`` unit vectors of ``sample``, each the farthest from those before it.
+
+    No two are near each other. Where vectors are so dense that near pairs
+    would still be missed, there are fewer, down to one that all share.
+    """
+    chosen, closest = [0], sample @ sample[0]
+    while len(chosen) < count and closest.min() < min_cosine:
+        chosen.append(int(closest.argmin()))
+        closest = np.maximum(closest, sample @ sample[chosen[-1]])
+    while len(chosen) > 1 and _found(sample, sample[chosen], nearest, shared, min_cosine) < RECALL:
+        chosen = chosen[:len(chosen) // 2]
+    return sample[chosen]
+
+
 def _compare(size: int, pivots: int, shared: int, min_cosine: float):
     def compare(table: pa.Table) -> pa.Table:
         """Links found in one pair of tiles: per vector their number and another vector of its group."""
@@ -75,16 +107,16 @@ def _compare(size: int, pivots: int, shared: int, min_cosine: float):
         groups, links = LocalComponents(len(node)), np.zeros(len(node), np.int64)
         step = max(1, 2**18 // max(len(right), 1))
         for i in range(0, len(left), step):
-            common = masks[left[i:i + step], None] & masks[None, right]
-            a, b = np.nonzero((np.bitwise_count(common).sum(axis=2) >= shared) & ~(common & before).any(axis=2))
-            a, b = left[i + a], right[b]
+            part = left[i:i + step]
+            common = masks[part, None] & masks[None, right]
+            near = (np.bitwise_count(common).sum(axis=2) >= shared) & ~(common & before).any(axis=2)
+            near &= vectors[part] @ vectors[right].T >= min_cosine
             if alone:
-                a, b = a[a < b], b[a < b]
-            near = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= min_cosine
-            a, b = a[near], b[near]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            groups.add(a, b)
+                near &= part[:, None] < right
+            links[part] += near @ copies[right]
+            links[right] += copies[part] @ near
+            a, b = np.nonzero(near)
+            groups.add(part[a], right[b])
         linked = np.flatnonzero(links)
         return pa.table({"a": node[linked], "b": node[groups.label[linked]], "n": links[linked]})
 
@@ -115,8 +147,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     size = size["size"]
     distinct = work.write(usable.where(F.size("vector") == size).groupBy("vector").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct")
-    points = unit(np.array([r["vector"] for r in
-                            distinct.orderBy(F.xxhash64("node"), "node").limit(pivots).select("vector").collect()]))
+    some = F.pmod(F.xxhash64("node"), F.lit(max(1, distinct.count() // SAMPLE))) == 0
+    sample = distinct.where(some).select("node", "vector").toArrow().sort_by("node")
+    points = spread_points(unit(_rows(sample["vector"], size)), pivots, nearest, shared, min_cosine)
     nearest, shared = min(nearest, len(points)), min(shared, len(points))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

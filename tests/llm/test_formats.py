@@ -57,6 +57,18 @@ def test_near_vectors_equal_all_pairs(spark):
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("size", "cosine"), [(64, 0.97), (384, 0.92), (64, 0.88)])
+def test_near_vectors_of_one_large_group_are_found(spark, size, cosine):
+    rng = np.random.default_rng(4)
+    noise = rng.normal(size=(3000, size)) / size**0.5
+    noise[:1000] = noise[0] / np.linalg.norm(noise[0]) + noise[:1000] * (1 / cosine - 1)**0.5
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(noise)], "vec_id long, embedding array<double>")
+    units = embeddings.unit(noise)
+    linked = (units @ units.T >= 0.9).sum(axis=1) - 1
+    got = np.array([n for _, n in sorted(embeddings.near_vectors(frame).select("vec_id", "n_links").collect())])
+    assert (got <= linked).all() and got.sum() >= 0.97 * linked.sum() > 0
+
+
 def brute_rule(host, path):
     fits = [r for r in urls.SECTION_RULES for h, _, p in [r.name.partition("/")]
             if (host == h or host.endswith("." + h)) and path.startswith("/" + p)]
