@@ -4,9 +4,10 @@ Documents of a source form blocks. With a target share w of all slots, a
 source's k-th block may be placed from slot k / w on and must be placed before
 slot (k + 1) / w. Each slot takes the block with the earliest deadline among
 those released, which keeps every source less than one block away from its
-share at any point of the mix. Weights are whole shares of a period, so the
-order repeats after each period: it is worked out for one period, and each
-row's place follows from its number within its source.
+share at any point of the mix, also after others have run out. Weights are
+whole shares of a period, so the order soon repeats after each period: it is
+worked out until it does, and each row's place follows from its number within
+its source.
 """
 
 from __future__ import annotations
@@ -31,41 +32,57 @@ EXPONENT = 0.7
 _PLAN = "_group string, _from long, _to long, _share long, _period long, _base long, _slots array<long>"
 
 
-def period_order(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source within one period, earliest deadline first."""
-    total, slots = sum(shares.values()), {s: [] for s in shares}
-    coming = sorted((k * total // w, -(-(k + 1) * total // w), s) for s, w in shares.items() for k in range(w))
-    ready: list[tuple[int, str]] = []
-    at = 0
-    for slot in range(total):
-        while at < len(coming) and coming[at][0] <= slot:
-            heapq.heappush(ready, coming[at][1:])
-            at += 1
-        deadline, source = heapq.heappop(ready)
-        assert slot < deadline
-        slots[source].append(slot)
-    return slots
-
-
 def schedule(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[tuple]:
     """Where the blocks of each source go, as rows of (source, blocks from, to, share, period, first slot, slots).
 
     When a source has run out, the others go on at their weights relative to
-    each other, so no block is left over.
+    each other, so no block is left over. Time is counted in periods: it runs
+    faster with fewer sources, and block k of a source is due between k / share
+    and (k + 1) / share whoever has run out, so no progress is lost.
     """
-    plan, base, done = [], 0, {s: 0 for s, n in blocks.items() if n}
-    while done:
-        own = {s: shares[s] for s in done}
-        period, slots = sum(own.values()), period_order(own)
-        left = {s: blocks[s] - done[s] for s in done}
-        end = min((left[s] - 1) // own[s] * period + slots[s][(left[s] - 1) % own[s]] for s in done) + 1
-        for s in list(done):
-            placed = end // period * own[s] + sum(x < end % period for x in slots[s])
-            plan.append((s, done[s], done[s] + placed, own[s], period, base, slots[s]))
-            done[s] += placed
-            if done[s] == blocks[s]:
-                del done[s]
-        base += end
+    ends = sorted((n / shares[s], s) for s, n in blocks.items() if n)
+    period, past = sum(shares[s] for _, s in ends), 0  # shares of the sources whose time isn't over, and how many are over
+    at, time = 0.0, 0.0  # slot, not always whole, and time at which the last source's was over
+    done, plan = {s: 0 for _, s in ends}, []
+    coming, ready = [(0.0, 1 / shares[s], s) for _, s in ends], []
+    heapq.heapify(coming)
+    slot, start, slots = 0, 0, {}  # the next slot, and what was placed since slot ``start``
+    trial = 0  # the slot at which to see whether the order repeats
+
+    def note(times: int = 1) -> None:
+        """Put the slots since ``start`` into the plan, to be run through so many times."""
+        for s, own in slots.items():
+            first = done[s] - len(own)
+            done[s] = first + len(own) * times
+            plan.append((s, first, done[s], len(own), slot - start, start, own))
+
+    total = sum(blocks.values())
+    while slot < total:
+        while past < len(ends) - 1 and at + (ends[past][0] - time) * period <= slot + 1:
+            at, time = at + (ends[past][0] - time) * period, ends[past][0]
+            period -= shares[ends[past][1]]
+            past, trial = past + 1, 0
+        now = time + (slot - at) / period
+        if slot == trial and slot > start and all(len(slots.get(s, ())) == shares[s] for _, s in ends[past:]):
+            times = int(ends[past][0] - now - 1e-6)
+            note(times + 1)
+            slot += times * (slot - start)
+            start, slots, trial = slot, {}, 0
+            coming, ready = [(done[s] / shares[s], (done[s] + 1) / shares[s], s) for _, s in ends if done[s] < blocks[s]], []
+            heapq.heapify(coming)
+            continue
+        if slot >= trial and ends[past][0] - now > 3:
+            note()
+            start, slots, trial = slot, {}, slot + period
+        while coming and (coming[0][0] < now + 1 / period - 1e-9 or not ready):
+            heapq.heappush(ready, heapq.heappop(coming)[1:])
+        s = heapq.heappop(ready)[1]
+        slots.setdefault(s, []).append(slot - start)
+        done[s] += 1
+        if done[s] < blocks[s]:
+            heapq.heappush(coming, (done[s] / shares[s], (done[s] + 1) / shares[s], s))
+        slot += 1
+    note()
     return plan
 
 

@@ -17,15 +17,40 @@ from haunts.llm import chat, embeddings, mixing, tokens, urls, warc
 from tests.conftest import data_dir
 
 
+def placed_order(plan):
+    """The source of each slot of a schedule."""
+    order = {base + k // share * period + slots[k % share]: s
+             for s, first, to, share, period, base, slots in plan for k in range(to - first)}
+    assert sorted(order) == list(range(len(order))) and len(order) == sum(to - first for _, first, to, *_ in plan)
+    return [order[slot] for slot in range(len(order))]
+
+
 def test_no_source_is_a_block_away_from_its_weight():
     shares = {"a": 331, "b": 7, "c": 1, "d": 161, "e": 500}
-    order = {slot: s for s, slots in mixing.period_order(shares).items() for slot in slots}
+    order = placed_order(mixing.schedule(shares, shares))
     placed = Counter()
     for slot in range(1000):
         placed[order[slot]] += 1
         assert all(abs(placed[s] - (slot + 1) * w / 1000) < 1 for s, w in shares.items())
 
 
+def test_sources_keep_their_weights_when_others_run_out():
+    blocks = {s: 20_000 // (s + 1) for s in range(40)}
+    shares = mixing.tempered_shares(blocks)
+    target, placed = dict.fromkeys(blocks, 0.0), Counter()
+    for s in placed_order(mixing.schedule(blocks, shares)):
+        placed[s] += 1
+        part = 1.0  # of the slot, dealt out by weight to the sources whose target isn't reached
+        while part > 1e-9 and (live := [x for x in blocks if target[x] < blocks[x] - 1e-6]):
+            total = sum(shares[x] for x in live)
+            step = min(part, *((blocks[x] - target[x]) * total / shares[x] for x in live))
+            part -= step
+            for x in live:
+                target[x] += step * shares[x] / total
+        assert all(abs(placed[x] - target[x]) < 1.01 for x in blocks)
+    assert placed == blocks
+
+
 def test_mix_keeps_every_row_at_the_target_weights(spark):
     sizes = {"a": 900, "b": 250, None: 33, "c": 5}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
