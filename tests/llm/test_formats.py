@@ -36,7 +36,7 @@ def test_no_source_is_a_block_away_from_its_weight():
 
 def test_sources_keep_their_weights_when_others_run_out():
     blocks = {s: 20_000 // (s + 1) for s in range(40)}
-    shares = mixing.tempered_shares(blocks)
+    shares = mixing.whole_shares({s: n**0.7 for s, n in blocks.items()})
     target, placed = dict.fromkeys(blocks, 0.0), Counter()
     for s in placed_order(mixing.schedule(blocks, shares)):
         placed[s] += 1
@@ -63,6 +63,16 @@ def test_mix_keeps_every_row_at_the_target_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(450 * 20).selectExpr("id AS doc_id", "concat('site', id % 450) AS source")
+    mixed = mixing.mix_sources(docs, block_docs=1).collect()
+    assert sorted(r.position for r in mixed) == list(range(450 * 20))
+    early = Counter(r.source for r in mixed if r.position < 450 * 10)
+    assert len(early) == 450 and all(8 <= n <= 12 for n in early.values())
+    mixed = mixing.mix_sources(docs).collect()
+    assert sorted(r.position for r in mixed) == list(range(450 * 20))
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 32))
