@@ -234,19 +234,21 @@ def cohort_activity(star: Star) -> DataFrame:
 RETENTION_OFFSETS = (0, 1, 3, 6)
 
 
-def cohort_retention(activity: DataFrame, offsets: tuple[int, ...] = RETENTION_OFFSETS) -> DataFrame:
+def cohort_retention(cohorts: DataFrame, activity: DataFrame,
+                     offsets: tuple[int, ...] = RETENTION_OFFSETS) -> DataFrame:
     """Per cohort: its size and the percent of its users active exactly ``k`` months after signup.
 
     First one row per user with a flag per offset, then one row per cohort,
-    so no distinct count is needed.
+    so no distinct count is needed. Users whose saves carry no time count in
+    the cohort's size only.
     """
     per_user = activity.groupBy("cohort_month", "user_id").agg(
         *[F.max((F.col("months_since_signup") == k).cast("int")).alias(f"a{k}") for k in offsets])
-    per_cohort = per_user.groupBy(F.col("cohort_month").alias("cohort")).agg(
-        F.count(F.lit(1)).alias("cohort_size"), *[F.sum(f"a{k}").alias(f"s{k}") for k in offsets])
-    return per_cohort.select(
-        "cohort", "cohort_size",
-        *[(F.col(f"s{k}").cast("double") * 100.0 / F.col("cohort_size")).alias(f"m{k}") for k in offsets])
+    active = per_user.groupBy("cohort_month").agg(*[F.sum(f"a{k}").alias(f"s{k}") for k in offsets])
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return sizes.join(active, "cohort_month", "left").select(
+        F.col("cohort_month").alias("cohort"), "cohort_size",
+        *[(F.coalesce(f"s{k}", F.lit(0)).cast("double") * 100.0 / F.col("cohort_size")).alias(f"m{k}") for k in offsets])
 
 
 def retention_summary(retention: DataFrame) -> DataFrame:
@@ -336,11 +338,12 @@ def cohort_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort_retention(cohort_activity(load_star(spark, source_dir)))
+    s = load_star(spark, source_dir)
+    return cohort_retention(user_cohorts(s), cohort_activity(s))
 
 
 def retention_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention_summary(cohort_retention(cohort_activity(load_star(spark, source_dir))))
+    return retention_summary(cohort_retention_job(spark, source_dir))
 
 
 # Reference SQL (DuckDB) over the seven source tables, built on the star's
@@ -454,13 +457,16 @@ _ACTIVITY = """, act AS (
 
 COHORT_ACTIVITY_SQL = STAR_SQL + _ACTIVITY + " SELECT * FROM act"
 
-_RETENTION = _ACTIVITY + """, ret AS (
-  SELECT cohort_month AS cohort, count(DISTINCT user_id) AS cohort_size,
-         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 0) * 100.0 / count(DISTINCT user_id) AS m0,
-         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 1) * 100.0 / count(DISTINCT user_id) AS m1,
-         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 3) * 100.0 / count(DISTINCT user_id) AS m3,
-         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 6) * 100.0 / count(DISTINCT user_id) AS m6
-  FROM act GROUP BY 1
+_RETENTION = _ACTIVITY + """, sizes AS (
+  SELECT strftime(created_at, '%Y-%m') AS cohort_month, count(*) AS n FROM dim_users
+  WHERE created_at IS NOT NULL AND id IN (SELECT user_key FROM fact) GROUP BY 1
+), ret AS (
+  SELECT cohort_month AS cohort, n AS cohort_size,
+         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 0) * 100.0 / n AS m0,
+         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 1) * 100.0 / n AS m1,
+         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 3) * 100.0 / n AS m3,
+         count(DISTINCT user_id) FILTER (WHERE months_since_signup = 6) * 100.0 / n AS m6
+  FROM sizes LEFT JOIN act USING (cohort_month) GROUP BY cohort_month, n
 )"""
 
 COHORT_RETENTION_SQL = STAR_SQL + _RETENTION + """

@@ -35,11 +35,16 @@ def _ntz(*cols: str) -> list:
     return [utc_wall_clock(c).alias(c) for c in cols]
 
 
-def user_rows(users: DataFrame) -> DataFrame:
-    """Users dimension rows without ids: latest row per source id."""
-    latest = latest_per_key(
+def _picked(rows: DataFrame, every_version: bool) -> DataFrame:
+    """The latest row per id, or one row per id and time of change."""
+    return latest_per_key(rows, ["id", "updated_at"], "created_at") if every_version else latest_per_key(rows, ["id"])
+
+
+def user_rows(users: DataFrame, every_version: bool = False) -> DataFrame:
+    """Users dimension rows without ids: the latest per source id, or every stored version."""
+    latest = _picked(
         users.select("id", "email", "display_name", "avatar_url", "found_us_source", "created_at", "updated_at"),
-        ["id"])
+        every_version)
     return latest.select(F.col("id").alias("source_user_id"), "email", "display_name", "avatar_url",
                          "found_us_source", *_ntz("created_at", "updated_at"))
 
@@ -49,8 +54,8 @@ def dim_users(users: DataFrame) -> DataFrame:
     return number_rows(user_rows(users), ["source_user_id"], name="dim_users")
 
 
-def content_rows(contents: DataFrame) -> DataFrame:
-    """Content dimension rows without ids: latest row per source id.
+def content_rows(contents: DataFrame, every_version: bool = False) -> DataFrame:
+    """Content dimension rows without ids: the latest per source id, or every stored version.
 
     ``platform`` and ``platform_id`` came with a later app version and are
     NULL when the extract lacks them.
@@ -61,7 +66,7 @@ def content_rows(contents: DataFrame) -> DataFrame:
     slim = contents.select("id", platform.alias("platform"), platform_id.alias("platform_id"), "url",
                            F.col("preview_image_url").alias("thumbnail_url"), "description",
                            "created_at", "updated_at")
-    latest = latest_per_key(slim, ["id"])
+    latest = _picked(slim, every_version)
     return latest.select(F.col("id").alias("source_content_id"), "platform", "platform_id", "url",
                          "thumbnail_url", "description", *_ntz("created_at", "updated_at"))
 
@@ -71,8 +76,8 @@ def dim_content(contents: DataFrame) -> DataFrame:
     return number_rows(content_rows(contents), ["source_content_id"], name="dim_content")
 
 
-def place_rows(places: DataFrame) -> DataFrame:
-    """Places dimension rows without ids, narrowed to the star's types.
+def place_rows(places: DataFrame, every_version: bool = False) -> DataFrame:
+    """Places dimension rows without ids, narrowed to the star's types: the latest per source id, or every version.
 
     Rating, latitude and longitude are rounded half up to decimal(2,1),
     (10,8) and (11,8); a value that does not fit becomes NULL. A country
@@ -85,7 +90,7 @@ def place_rows(places: DataFrame) -> DataFrame:
             "zhtw_locality", "primary_type"]
     slim = places.select("id", *text, "rating", "latitude", "longitude", "country_code", *area,
                          "created_at", "updated_at")
-    latest = latest_per_key(slim, ["id"])
+    latest = _picked(slim, every_version)
     return latest.select(
         F.col("id").alias("source_place_id"), *text,
         F.col("rating").try_cast("decimal(2,1)").alias("rating"),

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.operators.joins import skew_safe_join
 from haunts.operators.numbering import number_rows
+from haunts.plans import changes
 from haunts.plans.star import (STAR_SQL, Star, build_star, content_rows, fact_with_source_ids, load_star, place_rows,
                                property_rows, user_rows)
 from haunts.plans.validation import validate_star
-from haunts.session import fresh_dir, materialize, side_by_side
+from haunts.session import Workspace, fresh_dir, materialize, side_by_side
 from haunts.sources.schemas import SOURCES, STAR_ORDER
-from haunts.sources.sinks import SinkError, latest_version, manifest, publish, read_version, version_paths
+from haunts.sources.sinks import (SinkError, latest_version, manifest, publish, read_version, replace_tables,
+                                   version_paths)
 from haunts.sources.tables import scan_sources
 
 
@@ -23,13 +25,14 @@ class StarCheckError(RuntimeError):
     """The written star breaks a key, foreign-key or width rule."""
 
 
-def require_valid_star(tables: Mapping[str, DataFrame]) -> DataFrame:
+def require_valid_star(tables: Mapping[str, DataFrame], gaps_in: Collection[str] = ()) -> DataFrame:
     """Check the star's rules, raise when any has a violation, and return the counts.
 
-    The counts are written once, so raising and returning read the same result.
+    Ids of the tables ``gaps_in`` may leave numbers out. The counts are written once, so raising and returning read the same result.
     """
     counts = materialize(validate_star(tables), "star_rules")
-    bad = counts.where(F.col("violations") > 0).collect()  # at most one row per table and rule
+    gap = F.col("table_name").isin(*gaps_in) & (F.col("rule") == "gap_free")
+    bad = counts.where((F.col("violations") > 0) & ~gap).collect()  # at most one row per table and rule
     if bad:
         raise StarCheckError("star rule violations: " + ", ".join(
             f"{r.table_name}.{r.rule}={r.violations}" for r in bad))
@@ -54,8 +57,11 @@ def refresh_warehouse(star: Star, target_root: str) -> tuple[str, DataFrame]:
 
 
 def table_counts(spark: SparkSession, version: str) -> DataFrame:
-    """Rows written per table of a committed version."""
-    return manifest(spark, version).select("table_name", "row_count")
+    """Rows per table of a committed version."""
+    part = F.substring_index("table_name", ".", -1)
+    change = F.when(part == "removed", -F.col("row_count")).otherwise(F.col("row_count"))
+    return (manifest(spark, version).where(~part.isin("saves", "fanout"))
+            .groupBy(F.substring_index("table_name", ".", 1).alias("table_name")).agg(F.sum(change).alias("row_count")))
 
 
 # Bucket columns of the catalog copies. The fact goes by content, as single users and places own large shares of it.
@@ -120,22 +126,69 @@ _UPDATED = {"users": (user_rows, "users", "source_user_id"), "content": (content
             "property": (property_rows, "property_mapping", "source_property_id")}
 
 
+def publish_updatable(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]) -> str:
+    """Build the star, check it and publish it together with what :func:`update_star` compares newer extracts with."""
+    star = build_star(sources)
+    return publish(spark, root, {**star.tables(), **_held_counts(sources, star.tables())}, check=_require_valid)
+
+
+def _require_valid(tables: Mapping[str, DataFrame]) -> None:
+    require_valid_star({n: tables[n] for n in STAR_ORDER})
+
+
+def _held_counts(sources: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"interactions.saves": changes.save_counts(sources["user_contents"], dimensions),
+            "interactions.fanout": changes.fanout_counts(sources["content_places"], sources["place_properties"], dimensions)}
+
+
+#: Changes beside the fact are merged into a new copy of it once they are more than this share of its rows.
+MERGE_FROM = 0.2
+
+
 def update_star(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]) -> str:
     """Bring the newest star under ``root`` up to date with newer extracts and publish it as the next version.
 
     Dimension rows keep their ids, new ones are numbered after them, and rows
-    that the extracts no longer hold stay. The fact is derived anew with these
-    ids, since its link tables have no keys or times to tell what changed.
-    Nothing is visible until the version is committed, so a stopped update can
-    be run again, and repeating a finished one changes no dimension.
+    that the extracts no longer hold stay. Of the fact only the rows that
+    changed are derived and written; the unchanged ones stay where they are
+    stored. A star that was not published by :func:`publish_updatable`, or that
+    lost rows in a delete since, has its fact derived anew once. Nothing is
+    visible until the version is committed, so a stopped update can be run
+    again, and repeating a finished one changes nothing.
     """
-    before = read_version(spark, latest_version(spark, root))
+    version = latest_version(spark, root)
+    before, paths = read_version(spark, version), version_paths(spark, version)
     dimensions = side_by_side({
         name: (lambda n=name, rows=rows, t=table, key=key: materialize(
             merge_dimension(before[n], rows(sources[t]), key, name=f"{n}_merge"), f"{n}_merged"))
         for name, (rows, table, key) in _UPDATED.items()})
-    version, _ = refresh_warehouse(build_star(sources, dimensions), root)
-    return version
+    if "interactions.saves" not in paths:
+        fact: dict[str, DataFrame | str] = {"interactions": build_star(sources, dimensions).interactions,
+                                            **_held_counts(sources, dimensions)}
+        return publish(spark, root, {**dimensions, **fact}, check=_require_valid)
+
+    work = Workspace(spark, "fact_changes")
+    old = {n: spark.read.parquet(paths[f"interactions.{n}"]) for n in ("saves", "fanout")}
+    new = side_by_side({n.partition(".")[2]: (lambda n=n, df=df: work.write(df, n))
+                        for n, df in _held_counts(sources, dimensions).items()})
+    changed = work.write(changes.fact_changes(old["saves"], new["saves"], old["fanout"], new["fanout"], work), "changed")
+    stored = ever = spark.read.parquet(paths["interactions"])
+    if "interactions.added" in paths:
+        ever = stored.unionByName(spark.read.parquet(paths["interactions.added"]))
+    # Ids of removed rows are not used again, as they may still stand beside the stored rows.
+    added = changes.added_rows(changed, ever.agg(F.max("id")).first()[0] or 0)
+    gone = changes.removed_ids(before["interactions"], changed)
+    if "interactions.added" in paths:
+        added = added.unionByName(spark.read.parquet(paths["interactions.added"]))
+        gone = gone.unionByName(spark.read.parquet(paths["interactions.removed"]))
+    parts = {"interactions.added": work.write(added, "added"), "interactions.removed": work.write(gone, "removed")}
+    # Rows stored earlier passed the check then, and no dimension loses rows here.
+    require_valid_star({**dimensions, "interactions": parts["interactions.added"]}, gaps_in=["interactions"])
+    fact = {"interactions": paths["interactions"], **parts}
+    if sum(p.count() for p in parts.values()) > MERGE_FROM * stored.count():
+        fact = {"interactions": stored.unionByName(parts["interactions.added"]).join(
+            parts["interactions.removed"], "id", "left_anti")}
+    return publish(spark, root, {**dimensions, **fact, **{f"interactions.{n}": df for n, df in new.items()}})
 
 
 def star_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -218,9 +271,7 @@ def apply_delete(spark: SparkSession, root: str, version: str, changed: Mapping[
     newest = latest_version(spark, root)
     if newest.rpartition("/")[2] != version.rpartition("/")[2]:
         raise SinkError(f"{version} is not the newest version; start from {newest}")
-    tables: dict[str, DataFrame | str] = dict(version_paths(spark, version))
-    tables.update(changed)
-    return publish(spark, root, tables)
+    return publish(spark, root, replace_tables(version_paths(spark, version), changed))
 
 
 def apply_defaults(df: DataFrame, columns: list[str], defaults: Mapping[str, Column]) -> DataFrame:

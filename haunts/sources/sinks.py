@@ -7,6 +7,10 @@ Spark job whose commit protocol makes it appear whole or not at all, so
 readers that pick the newest manifest always see a complete set: the
 previous one or the new one, never a mix. A version may point at the
 table folders of an earlier version for tables it does not change.
+
+A table may come with parts, named ``<table>.<part>``. Rows in ``added`` and ids
+in ``removed`` change the table that they stand beside, so a small update needs
+no new copy of it. Parts belong to the stored table and go when it is replaced.
 """
 
 from __future__ import annotations
@@ -61,7 +65,7 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame | str
     ``tables`` maps each name to a frame to write or to the path of an
     unchanged table of an earlier version. All names must be present and
     every frame must carry exactly its star columns before anything is
-    written. ``check``, if given, receives the written tables and raises to
+    written. Parts of tables may be among them. ``check``, if given, receives the written tables and raises to
     stop the commit. Returns the version folder.
     """
     missing = [t for t in expected if t not in tables]
@@ -71,6 +75,7 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame | str
         if isinstance(t, DataFrame) and name in STAR:
             check_columns(t, name, STAR[name].columns)
     version = new_version(root)
+    expected = [*expected, *(n for n in tables if "." in n and n.partition(".")[0] in expected)]
     paths = {name: t for name, t in tables.items() if name in expected and isinstance(t, str)}
     writes = {}
     for name in expected:
@@ -110,11 +115,21 @@ def latest_version(spark: SparkSession, root: str) -> str:
 
 
 def read_version(spark: SparkSession, version: str) -> dict[str, DataFrame]:
-    """The tables of one committed version, by name."""
-    rows = manifest(spark, version).select("table_name", "path").collect()  # one row per table
-    return {r.table_name: spark.read.parquet(r.path) for r in rows}
+    """The tables of one committed version, by name, with the changes that stand beside them."""
+    stored = {name: spark.read.parquet(path) for name, path in version_paths(spark, version).items()}
+    tables = {name: df for name, df in stored.items() if "." not in name}
+    for name, df in tables.items():
+        if f"{name}.removed" in stored:
+            df = df.unionByName(stored[f"{name}.added"]).join(stored[f"{name}.removed"], "id", "left_anti")
+        tables[name] = df
+    return tables
 
 
 def version_paths(spark: SparkSession, version: str) -> dict[str, str]:
-    """Table folders of one committed version, to carry unchanged tables into the next."""
+    """Folders of one committed version's tables and parts, to carry unchanged ones into the next."""
     return {r.table_name: r.path for r in manifest(spark, version).select("table_name", "path").collect()}
+
+
+def replace_tables(paths: Mapping[str, str], changed: Mapping[str, DataFrame | str]) -> dict[str, DataFrame | str]:
+    """``paths`` with the ``changed`` tables in place of the old ones and all their parts."""
+    return {name: path for name, path in paths.items() if name.partition(".")[0] not in changed} | dict(changed)

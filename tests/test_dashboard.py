@@ -69,12 +69,25 @@ def test_calendar_month_offsets(spark, scratch):
     # Signup on 31 January, only save on 1 February: M0 = 0, M1 = 100.
     star = star_of(spark, scratch, users=[fx.user("u", created=fx.ts(2024, 1, 31, 23))],
                    contents=[fx.content("c")], saves=[fx.save("u", "c", created=fx.ts(2024, 2, 1, 1))])
-    r = D.cohort_retention(D.cohort_activity(star)).first()
+    r = D.cohort_retention(D.user_cohorts(star), D.cohort_activity(star)).first()
     assert (r.cohort, r.cohort_size, r.m0, r.m1, r.m3, r.m6) == ("2024-01", 1, 0.0, 100.0, 0.0, 0.0)
-    s = D.retention_summary(D.cohort_retention(D.cohort_activity(star))).first()
+    s = D.retention_summary(D.cohort_retention(D.user_cohorts(star), D.cohort_activity(star))).first()
     assert s.avg_m3 is None and s.delta_m3 is None and s.delta_m1 == 100.0
 
 
+def test_saves_without_a_time(spark, scratch):
+    """They count in the size of a cohort, but are activity on no day and in no month."""
+    at = fx.ts(2024, 1, 31)
+    saves = [fx.save("a", "c", created=at), fx.save("a", "d") | {"created_at": None}, fx.save("b", "c") | {"created_at": None},
+             fx.save("e", "c", created=at)]
+    star = star_of(spark, scratch, users=[fx.user(u, created=at) for u in "abe"], contents=[fx.content(c) for c in "cd"],
+                   saves=saves)
+    retention = D.cohort_retention(D.user_cohorts(star), D.cohort_activity(star))
+    assert [tuple(r) for r in retention.collect()] == [("2024-01", 3, 200 / 3, 0, 0, 0)]
+    assert D.retention_summary(retention).first().avg_m0 == 200 / 3
+    assert [tuple(r)[1:] for r in rolling_active_users(star).collect()] == [(2, 2, 2)]
+
+
 def test_half_even_share_and_unnamed_top_user(spark, scratch):
     # 16 users, one of them unnamed and busiest: shares of 1/16 round to 6.2.
     users = [fx.user(f"u{i:02d}") for i in range(16)]
