@@ -13,6 +13,8 @@ compared in separate tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from haunts.operators.components import connected_components
 from haunts.session import Workspace
 
 MIN_COSINE = 0.9
-#: Reference points, at most.
+#: Reference points for a small table. With more vectors there are as many as their square root, up to ``SAMPLE``.
 PIVOTS = 256
 #: Vectors that the reference points are chosen from and tried on: up to twice as many.
 SAMPLE = 2048
@@ -123,32 +125,47 @@ def _compare(size: int, pivots: int, shared: int, min_cosine: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int = PIVOTS, nearest: int = NEAREST,
+def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int | None = None, nearest: int = NEAREST,
                  shared: int = SHARED, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Link vectors whose cosine is ``min_cosine`` or more and group what is linked.
 
     Reads ``vec_id`` and ``embedding``. Returns one row per input row:
     vec_id, n_links (other vectors linked directly), component_id (smallest
     vec_id reachable over links, the vector's own without links) and kept
-    (vec_id = component_id). Vectors that are null, empty or zero, hold a null
-    or non-finite component, or have another length than most, link with
-    nothing. Equal vectors are one in the index and all count as links.
+    (vec_id = component_id). Vectors that are null, empty or zero, or hold a
+    null or non-finite component, link with nothing. Vectors of different
+    lengths, as of different models, have an index each. Equal vectors are one
+    in the index and all count as links. By default there are more reference
+    points the more vectors there are, so that lists don't grow with the table.
     """
     spark = vectors.sparkSession
     work = Workspace(spark, "embeddings")
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     fit = ("size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) "
            "AND exists(vector, x -> x <> 0)")
-    usable = rows.where(fit)
-    size = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    size = size["size"]
-    distinct = work.write(usable.where(F.size("vector") == size).groupBy("vector").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct")
-    some = F.pmod(F.xxhash64("node"), F.lit(max(1, distinct.count() // SAMPLE))) == 0
+    distinct = work.write(rows.where(fit).groupBy("vector").agg(
+        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first(F.size("vector")).alias("size")), "distinct")
+    # One row for each length.
+    counts = distinct.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("all")).where("all > 1").collect()
+    classes = [_classes(distinct.where(F.col("size") == r["size"]).drop("size"), r["size"], r["n"], min_cosine,
+                        pivots or min(SAMPLE, max(PIVOTS, isqrt(r["n"]))), nearest, shared, tile_rows) for r in counts]
+    found = reduce(DataFrame.unionByName, classes) if classes else spark.createDataFrame(
+        [], "vector array<double>, n_links long, component_id long")
+    return rows.join(found, "vector", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+
+
+def _classes(distinct: DataFrame, size: int, count: int, min_cosine: float, pivots: int, nearest: int, shared: int,
+             tile_rows: int) -> DataFrame:
+    """vector, n_links and component_id of ``count`` different vectors of one ``size``."""
+    spark = distinct.sparkSession
+    work = Workspace(spark, "vectors")
+    some = F.pmod(F.xxhash64("node"), F.lit(max(1, count // SAMPLE))) == 0
     sample = distinct.where(some).select("node", "vector").toArrow().sort_by("node")
+    if not len(sample):  # a small table may have no vector with such a hash
+        sample = distinct.select("node", "vector").limit(SAMPLE).toArrow().sort_by("node")
     points = spread_points(unit(_rows(sample["vector"], size)), pivots, nearest, shared, min_cosine)
     nearest, shared = min(nearest, len(points)), min(shared, len(points))
 
@@ -174,14 +191,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
         _compare(size, pivots, shared, min_cosine), "a long, b long, n long"), "found")
     groups = connected_components(found.select("a", "b"), work)
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
-    classes = work.write(
+    return work.write(
         distinct.join(links, "node", "left").join(groups, "node", "left").select(
             "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component_id")), "classes")
-    return rows.join(classes, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
 
 
 def near_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
