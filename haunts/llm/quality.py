@@ -23,6 +23,8 @@ FIT_DOCS = 1500
 DICTIONARY_BYTES = 512 * 1024
 #: Texts are compressed in pieces of this many bytes, so that the dictionary matters to the end of a long text.
 PIECE_BYTES = 2048
+#: What a long text gives to a dictionary comes in pieces of about this many bytes from all over it.
+SPREAD_BYTES = 160
 GOOD_FROM = 0.7
 
 
@@ -61,10 +63,23 @@ def size_difference(text: str | None, good: bytes, bad: bytes) -> float:
     return total / len(raw)
 
 
+def _spread(text: bytes, share: int) -> bytes:
+    """``share`` bytes of ``text`` in pieces from its start to its end; all of it if it is no longer."""
+    pieces = max(1, share // SPREAD_BYTES)
+    if len(text) <= share:
+        return text
+    size = share // pieces
+    starts = [i * (len(text) - size) // max(1, pieces - 1) for i in range(pieces)]
+    return b" ".join(text[i:i + size] for i in starts)
+
+
 def _dictionary(texts: list[str], size: int) -> bytes:
-    """An even share of every text, ``size`` bytes together."""
-    share = max(1, size // max(1, len(texts)))
-    return b"\n".join(t.encode("utf-8", "replace")[-share:] for t in texts)[-size:]
+    """Up to ``size`` bytes of all texts together: an even share of each, and what short ones leave for the others."""
+    raw, left, out = [t.encode("utf-8", "replace") for t in texts], size, {}
+    for n, i in enumerate(sorted(range(len(raw)), key=lambda i: len(raw[i]))):
+        out[i] = _spread(raw[i], max(1, left // (len(raw) - n)))
+        left = max(0, left - len(out[i]))
+    return b"\n".join(out[i] for i in range(len(raw)))[-size:]
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -160,6 +160,17 @@ def test_quality_on_held_out_documents(spark):
     assert sum(good) / len(good) > 0.97 and 1 - sum(bad) / len(bad) > 0.9
 
 
+def test_quality_learns_from_whole_texts(spark):
+    """Made-up texts that differ only in their first quarter; the rest is the same kind of filling."""
+    rng = np.random.default_rng(8)
+    words = {k: ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(400)] for k in ("good", "poor", "filling")}
+    some = lambda kind, n: " ".join(rng.choice(words[kind], n))
+    texts = [(i, some(("good", "poor")[i % 2], 300) + " " + some("filling", 900)) for i in range(120)]
+    model = quality.fit_quality(frame(spark, texts[:80]), spark.createDataFrame(
+        [(i, 1 - i % 2) for i in range(80)], "doc_id long, quality int"), dictionary_bytes=32 * 1024)
+    assert all((model.score(t) > 0.5) == (i % 2 == 0) for i, t in texts[80:])
+
+
 def test_quality_without_labels_or_text(spark):
     docs = frame(spark, [(1, None), (2, ""), (3, "some text")])
     labels = frame(spark, [(1, 1), (9, None)], "doc_id long, quality int")
