@@ -9,6 +9,7 @@ table, so they are written and committed by Spark to any shared storage.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator, Sequence
@@ -96,6 +97,21 @@ class _Encoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+def words_stand_alone(definition: str) -> bool:
+    """Whether a tokenizer's definition shows that white space only separates words, so that each can be encoded alone.
+
+    That is so if its first step keeps nothing but what a pattern matches, and
+    the pattern can't match white space. Other tokenizers get whole texts.
+    """
+    step = json.loads(definition).get("pre_tokenizer") or {}
+    while step.get("type") == "Sequence" and step["pretokenizers"]:
+        step = step["pretokenizers"][0]
+    if step.get("type") != "Split" or step["behavior"] != "Removed" or not step["invert"]:
+        return step.get("type") in ("WhitespaceSplit", "Whitespace")
+    pattern = re.sub(r"\[\^[^\[\]]*\\s[^\[\]]*\]", "", step["pattern"].get("Regex", " "))  # classes of all but white space
+    return not re.search(r"[\s.]|\[\^|\\[^p]|\\p\{\^?[ZC]", pattern)
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str, by_word: bool) -> _Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -103,17 +119,17 @@ def _encoder(definition: str, by_word: bool) -> _Encoder:
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, order_by: Sequence[str | Column] = ("doc_id",),
-                 end_id: int = END_ID, by_word: bool = True) -> None:
+                 end_id: int = END_ID) -> None:
     """Tokenize ``text`` of every row and write the blocks to ``path``, in the order of ``order_by``.
 
     Null texts are empty and have only the end id; rows with a null doc_id
-    come first, repeated rows stay repeated. ``by_word`` is for tokenizers to
-    which white space only separates and punctuation after a word is a token of
-    its own: each distinct word is then encoded once. The file is read here and
-    sent to the tasks.
+    come first, repeated rows stay repeated. Where white space only separates
+    words, each distinct word is encoded once. The file is read here and sent to
+    the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    by_word = words_stand_alone(definition)
     width = max(max(Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True) - 1, end_id).bit_length(), 1)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()

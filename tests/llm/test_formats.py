@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import fnmatch
 import hashlib
+import json
+import os
 import random
 import zlib
 from collections import Counter
@@ -79,16 +81,26 @@ def test_near_vectors_equal_all_pairs(spark):
     near = base[:80] + rng.normal(size=(80, 32)) * 0.3
     rows = [(i, v.tolist()) for i, v in enumerate([*base, *near, *base[:20], *([base[5]] * 6)])]
     odd = [(900, None), (901, [0.0] * 32), (902, [float("nan")] * 32), (903, []), (904, [1.0, 2.0]), (905, [None] * 32)]
-    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    short = [(910, [3.0, 1.0, 0.0]), (911, [3.0, 1.0, 0.1]), (912, [-3.0, 1.0, 0.0]), (913, [3.0, 1.0, 0.0])]
+    frame = spark.createDataFrame(rows + odd + short, "vec_id long, embedding array<float>")
     units = embeddings.unit(np.array([v for _, v in rows], np.float32))
     linked = (units @ units.T >= 0.9) & ~np.eye(len(rows), dtype=bool)
     for tile_rows in (40, 8192):
         got = {r.vec_id: r for r in embeddings.near_vectors(frame, tile_rows=tile_rows).collect()}
-        assert len(got) == len(rows) + len(odd)
+        assert len(got) == len(rows) + len(odd) + len(short)
         found = sum(got[i].n_links for i, _ in rows)
         assert 0.99 * linked.sum() <= found <= linked.sum()
         assert all(got[i].n_links <= linked[i].sum() for i, _ in rows)
         assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
+        assert [tuple(got[i])[1:] for i, _ in short] == [(2, 910, True), (2, 910, False), (0, 912, True), (2, 910, False)]
+        groups = {i: i for i, _ in rows}
+        while True:  # pass the smallest id on to all linked vectors until nothing changes
+            new = {i: min([groups[i], *(groups[int(j)] for j in np.flatnonzero(linked[i]))]) for i in groups}
+            if new == groups:
+                break
+            groups = new
+        same = [i for i in groups if (got[i].component_id, got[i].kept) == (groups[i], groups[i] == i)]
+        assert len(same) >= 0.99 * len(groups)
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
 
 
@@ -160,16 +172,27 @@ def test_packing_round_trip(width):
     assert (tokens.unpack(packed, width, 0, 1001) == ids).all() and (tokens.unpack(packed, width, 333, 777) == ids[333:777]).all()
 
 
-def test_token_files_equal_direct_tokenizing(spark):
+@pytest.mark.parametrize("file", [tokens.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_token_files_equal_direct_tokenizing(spark, file):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], file)
     rows = [(i * 3, t) for i, t in enumerate(["It's A test.", None, "", "<|endoftext|> é é\tx\n\ny", "long words " * 40_000, "z"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = {r.doc_id: r for r in tokens.token_files(docs, tokens.default_tokenizer()).collect()}
-    tokenizer, start = Tokenizer.from_file(tokens.default_tokenizer()), 0
+    got = {r.doc_id: r for r in tokens.token_files(docs, file).collect()}
+    tokenizer, start = Tokenizer.from_file(file), 0
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         assert tuple(got[doc_id])[1:] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
-    assert tokens.token_files(docs.limit(0), tokens.default_tokenizer()).count() == 0
+    assert tokens.token_files(docs.limit(0), file).count() == 0
+
+
+def test_only_tokenizers_that_drop_white_space_encode_by_word():
+    split = lambda pattern, **own: json.dumps({"pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True, **own}]}})
+    assert all(map(tokens.words_stand_alone, [split(r"[\p{L}]+|[^\s\p{L}]+"), '{"pre_tokenizer": {"type": "WhitespaceSplit"}}']))
+    assert not any(map(tokens.words_stand_alone, [
+        split(r" ?\p{L}+"), split(r"\s+|x"), split(r"[^\p{L}]+"), split(r"\p{L}+", invert=False), split(r".+"), split(r"\W+"),
+        '{"pre_tokenizer": null}', "{}"]))
 
 
 def test_chat_log_is_folded_and_rendered(spark):
