@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from haunts.functions.columns import utc_wall_clock
 from haunts.operators.joins import skew_safe_join
 from haunts.plans.star import content_place_properties
-from haunts.session import Workspace
 
 SAVE = ["user_id", "content_id", "created_at", "updated_at"]
 FANOUT = ["content_id", "place_id", "property_id"]
@@ -60,18 +59,14 @@ def signed_difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
     return both.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
 
 
-def fact_changes(old_saves: DataFrame, new_saves: DataFrame, old_fanout: DataFrame, new_fanout: DataFrame,
-                 work: Workspace) -> DataFrame:
-    """Fact rows that changed, with the signed number of equal ones ``n``."""
-    saves = work.write(signed_difference(old_saves, new_saves, SAVE), "changed-saves")
-    fanout = work.write(signed_difference(old_fanout, new_fanout, FANOUT), "changed-fanout")
-
-    def product(a: DataFrame, b: DataFrame) -> DataFrame:
+def fact_changes(changed_saves: DataFrame, new_fanout: DataFrame, old_saves: DataFrame, changed_fanout: DataFrame) -> DataFrame:
+    """Fact rows that changed, with the signed number of equal ones ``n``; the arguments count rows in ``n`` as well."""
+    def product(saves: DataFrame, fanout: DataFrame) -> DataFrame:
         # A popular content may hold a large share of the saves.
-        rows = skew_safe_join(a, b.withColumnRenamed("n", "times"), "content_id")
+        rows = skew_safe_join(saves, fanout.withColumnRenamed("n", "times"), "content_id")
         return rows.select(*FACT, (F.col("n") * F.col("times")).alias("n"))
 
-    changed = product(saves, new_fanout).unionByName(product(old_saves, fanout))
+    changed = product(changed_saves, new_fanout).unionByName(product(old_saves, changed_fanout))
     return changed.groupBy(*FACT).agg(F.sum("n").alias("n")).where("n <> 0")
 
 

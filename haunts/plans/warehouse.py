@@ -158,37 +158,42 @@ def update_star(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]
     """
     version = latest_version(spark, root)
     before, paths = read_version(spark, version), version_paths(spark, version)
+    work = Workspace(spark, "update", root=root.rstrip("/"))  # what is written here is published where it lies
     dimensions = side_by_side({
-        name: (lambda n=name, rows=rows, t=table, key=key: materialize(
-            merge_dimension(before[n], rows(sources[t]), key, name=f"{n}_merge"), f"{n}_merged"))
+        name: (lambda n=name, rows=rows, t=table, key=key: work.write(
+            merge_dimension(before[n], rows(sources[t]), key, name=f"{n}_merge"), n))
         for name, (rows, table, key) in _UPDATED.items()})
     if "interactions.saves" not in paths:
-        fact: dict[str, DataFrame | str] = {"interactions": build_star(sources, dimensions).interactions,
-                                            **_held_counts(sources, dimensions)}
+        fact = {"interactions": build_star(sources, dimensions).interactions, **_held_counts(sources, dimensions)}
         return publish(spark, root, {**dimensions, **fact}, check=_require_valid)
 
-    work = Workspace(spark, "fact_changes")
-    old = {n: spark.read.parquet(paths[f"interactions.{n}"]) for n in ("saves", "fanout")}
-    new = side_by_side({n.partition(".")[2]: (lambda n=n, df=df: work.write(df, n))
-                        for n, df in _held_counts(sources, dimensions).items()})
-    changed = work.write(changes.fact_changes(old["saves"], new["saves"], old["fanout"], new["fanout"], work), "changed")
+    held = side_by_side({n: (lambda n=n, df=df: work.write(df, n)) for n, df in _held_counts(sources, dimensions).items()})
+    saves, fanout = side_by_side({k: (lambda k=k, keys=keys: work.write(changes.signed_difference(
+        spark.read.parquet(paths[k]), held[k], keys), f"{k}-changed"))
+        for k, keys in (("interactions.saves", changes.SAVE), ("interactions.fanout", changes.FANOUT))}).values()
+    changed = work.write(changes.fact_changes(saves, held["interactions.fanout"], spark.read.parquet(paths["interactions.saves"]),
+                                              fanout), "changed")
     stored = ever = spark.read.parquet(paths["interactions"])
+    added_before = gone_before = None
     if "interactions.added" in paths:
-        ever = stored.unionByName(spark.read.parquet(paths["interactions.added"]))
+        added_before, gone_before = (spark.read.parquet(paths[f"interactions.{p}"]) for p in ("added", "removed"))
+        ever = stored.unionByName(added_before)
     # Ids of removed rows are not used again, as they may still stand beside the stored rows.
     added = changes.added_rows(changed, ever.agg(F.max("id")).first()[0] or 0)
     gone = changes.removed_ids(before["interactions"], changed)
-    if "interactions.added" in paths:
-        added = added.unionByName(spark.read.parquet(paths["interactions.added"]))
-        gone = gone.unionByName(spark.read.parquet(paths["interactions.removed"]))
-    parts = {"interactions.added": work.write(added, "added"), "interactions.removed": work.write(gone, "removed")}
+    if added_before is not None:
+        added, gone = added.unionByName(added_before), gone.unionByName(gone_before)
+    parts = side_by_side({n: (lambda n=n, df=df: work.write(df, n))
+                          for n, df in (("interactions.added", added), ("interactions.removed", gone))})
     # Rows stored earlier passed the check then, and no dimension loses rows here.
     require_valid_star({**dimensions, "interactions": parts["interactions.added"]}, gaps_in=["interactions"])
-    fact = {"interactions": paths["interactions"], **parts}
+    written = [*dimensions, *held, *parts]
     if sum(p.count() for p in parts.values()) > MERGE_FROM * stored.count():
-        fact = {"interactions": stored.unionByName(parts["interactions.added"]).join(
-            parts["interactions.removed"], "id", "left_anti")}
-    return publish(spark, root, {**dimensions, **fact, **{f"interactions.{n}": df for n, df in new.items()}})
+        work.write(stored.unionByName(parts["interactions.added"]).join(parts["interactions.removed"], "id", "left_anti"),
+                   "interactions")
+        written = [*dimensions, *held, "interactions"]
+    work.drop("interactions.saves-changed", "interactions.fanout-changed", "changed")
+    return publish(spark, root, {"interactions": paths["interactions"], **{n: f"{work.path}/{n}" for n in written}})
 
 
 def star_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

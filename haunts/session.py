@@ -70,17 +70,18 @@ class Workspace:
 
     _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None) -> None:
+        """``root`` is a folder to take in place of the shared work folder, for tables that stay there."""
         self.spark = spark
-        self.path = fresh_dir(spark, name)
+        self.path = f"{root}/{name}-{uuid.uuid4().hex}" if root else fresh_dir(spark, name)
+        self._before = spark.conf.get(self._CLEANUP, "false")
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
-        before = self.spark.conf.get(self._CLEANUP, "false")
         self.spark.conf.set(self._CLEANUP, "true")
         try:
             df.write.mode("error").parquet(f"{self.path}/{table}")
         finally:
-            self.spark.conf.set(self._CLEANUP, before)
+            self.spark.conf.set(self._CLEANUP, self._before)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{table}")
 
     def drop(self, *tables: str) -> None:
