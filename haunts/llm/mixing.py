@@ -30,8 +30,9 @@ from haunts.operators.numbering import number_rows
 
 #: Documents in a block.
 BLOCK_DOCS = 16
-#: Shares that target weights are rounded to: a weight is a number of slots in so many.
-PERIOD = 1000
+#: Shares that target weights are rounded to: a weight is a number of slots in so many. The rounding adds up over a long
+#: mix: by 5 blocks over a million for 20 sources of very different sizes.
+PERIOD = 50_000
 #: Sources that are scheduled together; with more there are several levels.
 LEVEL_SOURCES = 200
 #: Weights follow the number of documents to this power: below 1, small sources get more than their part.

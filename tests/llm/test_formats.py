@@ -53,6 +53,18 @@ def test_sources_keep_their_weights_when_others_run_out():
     assert placed == blocks
 
 
+@pytest.mark.parametrize("sources", [20, 150])
+def test_sources_stay_near_their_exact_weights(sources):
+    """Against the weights before they are rounded, until the first source runs out."""
+    blocks = {s: 20_000 // (s + 1) for s in range(sources)}
+    weights = {s: n**0.7 for s, n in blocks.items()}
+    total, placed = sum(weights.values()), Counter()
+    end = int(min(n * total / weights[s] for s, n in blocks.items()))
+    for slot, s in enumerate(placed_order(mixing.schedule(blocks, mixing.whole_shares(weights)))[:end - 1], 1):
+        placed[s] += 1
+        assert slot % 50 or all(abs(placed[x] - slot * w / total) < 2 for x, w in weights.items())
+
+
 def test_mix_keeps_every_row_at_the_target_weights(spark):
     sizes = {"a": 900, "b": 250, None: 33, "c": 5}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
