@@ -40,12 +40,19 @@ _BLOCKS = ("shard int, block int, first long, n_ids long, width int, doc_ids arr
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """``ids`` at ``width`` bits each, most significant bit first."""
+    if width % 8 == 0:  # whole bytes, which need no single bits
+        return ids.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - width // 8:].tobytes()
     bits = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
     return np.packbits(bits[:, 32 - width:].reshape(-1)).tobytes()
 
 
 def unpack(bits: bytes, width: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a packed block."""
+    if width % 8 == 0:
+        size = width // 8
+        whole = np.zeros((stop - start, 4), np.uint8)
+        whole[:, 4 - size:] = np.frombuffer(bits, np.uint8, (stop - start) * size, start * size).reshape(-1, size)
+        return whole.view(">u4").reshape(-1).astype(np.uint32)
     first, last = start * width // 8, -(-stop * width // 8)
     skip = start * width - first * 8
     run = np.unpackbits(np.frombuffer(bits, np.uint8, last - first, first))[skip:skip + (stop - start) * width]
