@@ -73,7 +73,8 @@ def _in_order(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.withColumns({a: F.least(a, b), b: F.greatest(a, b)})
 
 
-def _user_pair_scores(star: Star, min_places: int, min_common: int) -> DataFrame:
+def similar_users(star: Star, min_places: int = MIN_PLACES, min_common: int = MIN_COMMON) -> DataFrame:
+    """Pairs of :func:`user_similarity` by surrogate key: a, b, common_places and jaccard_similarity."""
     pairs = _shared(star, f"user_pairs_{min_places}_{min_common}", lambda s: overlap_pairs(
         place_edges(s), "user_id", "place_id", min_common, min_size=min_places))
     return pairs.select("a", "b", F.col("common").alias("common_places"),
@@ -82,7 +83,7 @@ def _user_pair_scores(star: Star, min_places: int, min_common: int) -> DataFrame
 
 def user_similarity(star: Star, min_places: int = MIN_PLACES, min_common: int = MIN_COMMON) -> DataFrame:
     """Active user pairs with ``min_common`` shared places, scored by Jaccard (4 decimals, half up)."""
-    pairs = (_user_pair_scores(star, min_places, min_common)
+    pairs = (similar_users(star, min_places, min_common)
              .join(_user_src(star, "a", "user_a_id"), "a").join(_user_src(star, "b", "user_b_id"), "b")
              .select("user_a_id", "user_b_id", "common_places", "jaccard_similarity"))
     return _in_order(pairs, "user_a_id", "user_b_id")
@@ -116,11 +117,15 @@ def similarity_histogram(similarity: DataFrame, bins: int = HISTOGRAM_BINS,
                     F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs")))
 
 
-def _cooccurrence_keys(star: Star, min_common: int) -> DataFrame:
-    pairs = _shared(star, f"place_pairs_{min_common}", lambda s: overlap_pairs(
+def place_pair_counts(star: Star, min_common: int = MIN_COMMON) -> DataFrame:
+    """Places ``a`` and ``b`` with ``min_common`` shared savers: ``common``, and the savers of each."""
+    return _shared(star, f"place_pairs_{min_common}", lambda s: overlap_pairs(
         place_edges(s), "place_id", "user_id", min_common, min_size=min_common))
-    return pairs.select("a", "b", F.col("common").alias("co_savers"),
-                        jaccard(F.col("common"), F.col("size_a"), F.col("size_b")).alias("similarity"))
+
+
+def _cooccurrence_keys(star: Star, min_common: int) -> DataFrame:
+    return place_pair_counts(star, min_common).select(
+        "a", "b", F.col("common").alias("co_savers"), jaccard(F.col("common"), F.col("size_a"), F.col("size_b")).alias("similarity"))
 
 
 def place_cooccurrence(star: Star, min_common: int = MIN_COMMON) -> DataFrame:
@@ -272,7 +277,7 @@ def user_similarity_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def similarity_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return similarity_histogram(_user_pair_scores(load_star(spark, source_dir), MIN_PLACES, MIN_COMMON))
+    return similarity_histogram(similar_users(load_star(spark, source_dir), MIN_PLACES, MIN_COMMON))
 
 
 def place_cooccurrence_job(spark: SparkSession, source_dir: str) -> DataFrame:

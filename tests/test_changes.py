@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haunts.functions.columns import utc_wall_clock
 from haunts.operators.joins import skew_safe_join
 from haunts.plans import network, star, validation, warehouse
-from haunts.sources.sinks import SinkError, latest_version, publish, read_version
+from haunts.sources.sinks import SinkError, latest_version, publish, read_version, version_paths
 from haunts.sources.tables import scan_sources
 from tests.conftest import data_dir, rows_of, write_sources
 from tests.fixtures import content, link, place, save, tables, ts, user
@@ -127,3 +127,28 @@ def test_update_keeps_ids_and_equals_a_full_refresh(spark, scratch):
     # Two saves of two links each, of which q was unknown; then those of x come in.
     assert changes == {"users": (2, 4, 1, 3), "content": (1, 1, 0, 0), "places": (1, 2, 0, 1), "property": (0, 0, 0, 0),
                        "interactions": (4, 6, 2, 4)}
+
+
+def test_updates_derive_only_changed_facts(spark, scratch, monkeypatch):
+    """Each round leaves other rows of the sources out; after the last one the changes are merged into the fact."""
+    sources = scan_sources(spark, data_dir("sf0.001"))
+    keys = {"user_contents": ["user_id", "content_id"], "content_places": ["content_id", "place_id"],
+            "place_properties": ["place_id", "property_id"]}
+
+    def without(number, one_in):
+        return {t: df.where(F.pmod(F.xxhash64(*keys[t]), F.lit(one_in)) != number) if t in keys else df for t, df in sources.items()}
+
+    root = f"{scratch}/root"
+    warehouse.publish_updatable(spark, root, without(0, 50))
+    first = version_paths(spark, latest_version(spark, root))["interactions"]
+    for number, one_in in ((1, 50), (1, 2)):
+        monkeypatch.setattr(warehouse, "MERGE_FROM", 10 if one_in == 50 else 0)
+        now = without(number, one_in)
+        version = warehouse.update_star(spark, root, now)
+        after = read_version(spark, version)
+        same = {**after, "interactions": star.build_star(now, after).interactions}
+        assert all(r.rows_removed == r.rows_added == 0 for r in warehouse.star_changes(same, after).collect())
+        assert after["interactions"].select("id").distinct().count() == after["interactions"].count()
+        assert (version_paths(spark, version)["interactions"] == first) == (one_in == 50)
+        counts = {r.table_name: r.row_count for r in warehouse.table_counts(spark, version).collect()}
+        assert counts["interactions"] == after["interactions"].count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from haunts.plans import dashboard as D
+from haunts.plans.discovery import rolling_active_users
 from haunts.plans.star import build_star
 from haunts.sources.tables import scan_sources
 from tests import fixtures as fx
