@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haunts.plans import network as N
+from haunts.plans.star import load_star
 from tests.conftest import data_dir, rows_of, sql_rows
 
 CASES = [
@@ -83,3 +84,11 @@ def test_jaccard_rounds_half_up(spark):
 
     df = spark.createDataFrame([(1, 16, 17)], "c long, a long, b long")
     assert df.select(jaccard(F.col("c"), F.col("a"), F.col("b"))).first()[0] == 0.0313
+
+
+@pytest.mark.parametrize("pairs", [N.user_similarity])
+def test_pairs_are_not_shuffled(spark, pairs):
+    found = pairs(load_star(spark, data_dir("sf0.001")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    after, counting, _ = plan.partition("FlatMapGroupsInArrow")
+    assert counting and "Exchange" not in after and "Join" not in after
