@@ -92,3 +92,16 @@ def test_pairs_are_not_shuffled(spark, pairs):
     plan = found._jdf.queryExecution().executedPlan().toString()
     after, counting, _ = plan.partition("FlatMapGroupsInArrow")
     assert counting and "Exchange" not in after and "Join" not in after
+
+
+def test_histogram_reads_the_pairs_once(spark):
+    sims = spark.range(100).select((F.col("id") / 100).alias("jaccard_similarity"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = N.similarity_histogram(sims.mapInArrow(counted, sims.schema))
+    assert sum(r.pairs for r in found.collect()) == 100 and read.value == 100
