@@ -86,7 +86,7 @@ def test_jaccard_rounds_half_up(spark):
     assert df.select(jaccard(F.col("c"), F.col("a"), F.col("b"))).first()[0] == 0.0313
 
 
-@pytest.mark.parametrize("pairs", [N.user_similarity])
+@pytest.mark.parametrize("pairs", [N.user_similarity, N.place_cooccurrence])
 def test_pairs_are_not_shuffled(spark, pairs):
     found = pairs(load_star(spark, data_dir("sf0.001")))
     plan = found._jdf.queryExecution().executedPlan().toString()
