@@ -9,7 +9,7 @@ import pytest
 from haunts.plans import discovery as D
 from haunts.plans import network as N
 from haunts.plans import warehouse as W
-from haunts.plans.star import build_star
+from haunts.plans.star import build_star, load_star
 from haunts.sources.tables import scan_sources
 from tests.conftest import data_dir, rows_of, sql_rows, write_sources
 from tests.fixtures import content, place, save, tables, ts, user
@@ -39,3 +39,9 @@ def test_a_user_counts_once_per_window(spark, scratch):
     assert [r.daily_users for r in rows] == [1, 0, 0, 0, 1, 0, 0, 0, 1]
     assert [r.weekly_users for r in rows] == [1] * 8 + [2]
     assert [r.monthly_users for r in rows] == [1] * 8 + [2]
+
+
+def test_recommendations_are_ranked_without_shuffling_scores(spark):
+    found = D.user_place_recommendations(load_star(spark, data_dir("sf0.001")))
+    after, scoring, _ = found._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert scoring and "Exchange hashpartitioning" not in after and "Window" not in after
