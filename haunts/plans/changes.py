@@ -14,45 +14,18 @@ The result is stored beside the old fact as rows added and ids removed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.columns import utc_wall_clock
 from haunts.operators.joins import skew_safe_join
-from haunts.plans.star import content_place_properties
+from haunts.plans.star import SAVE
 
-SAVE = ["user_id", "content_id", "created_at", "updated_at"]
 FANOUT = ["content_id", "place_id", "property_id"]
 FACT = ["user_id", "content_id", "place_id", "property_id", "created_at", "updated_at"]
 
 
-def save_counts(user_contents: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Saves of known users and contents by surrogate keys and times, with the number of stored rows ``n``."""
-    users = dimensions["users"].select(F.col("source_user_id").alias("user"), F.col("id").alias("user_id"))
-    content = dimensions["content"].select(F.col("source_content_id").alias("content"), F.col("id").alias("content_id"))
-    rows = user_contents.groupBy(F.col("user_id").alias("user"), F.col("content_id").alias("content"), "created_at",
-                                 "updated_at").agg(F.count(F.lit(1)).alias("n"))
-    # One account owns a large share of the saves; its rows are salted.
-    rows = skew_safe_join(rows, users, "user").join(content, "content")
-    return rows.select("user_id", "content_id", *[utc_wall_clock(c).alias(c) for c in SAVE[2:]], "n")
-
-
-def fanout_counts(content_places: DataFrame, place_properties: DataFrame,
-                  dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """What one save of each content fans out to, with the number of equal rows ``n``.
-
-    Content that mentions no place has one row without place and property.
-    """
-    fanned = content_place_properties(content_places, place_properties, dimensions["places"], dimensions["property"])
-    fanned = fanned.groupBy("content_id", "place_key", "property_key").agg(F.count(F.lit(1)).alias("n"))
-    content = dimensions["content"].select(F.col("source_content_id").alias("source"), F.col("id").alias("content_id"))
-    return content.join(fanned.withColumnRenamed("content_id", "source"), "source", "left").select(
-        "content_id", F.col("place_key").alias("place_id"), F.col("property_key").alias("property_id"),
-        F.coalesce("n", F.lit(1)).cast("long").alias("n"))
-
-
 def signed_difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many rows of each kind were added (``n`` above 0) or removed (below 0); both sides count rows in ``n``."""
     both = new.select(*keys, "n").unionByName(old.select(*keys, (-F.col("n")).alias("n")))

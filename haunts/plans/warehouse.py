@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from haunts.operators.joins import skew_safe_join
 from haunts.operators.numbering import number_rows
 from haunts.plans import changes
-from haunts.plans.star import (STAR_SQL, Star, build_star, content_rows, fact_with_source_ids, load_star, place_rows,
-                               property_rows, user_rows)
+from haunts.plans.star import (STAR_SQL, Star, build_star, content_rows, fact_with_source_ids, fanout_counts, load_star,
+                               place_rows, property_rows, save_counts, user_rows)
 from haunts.plans.validation import validate_star
 from haunts.session import Workspace, fresh_dir, materialize, side_by_side
 from haunts.sources.schemas import SOURCES, STAR_ORDER
@@ -129,16 +129,21 @@ _UPDATED = {"users": (user_rows, "users", "source_user_id"), "content": (content
 def publish_updatable(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]) -> str:
     """Build the star, check it and publish it together with what :func:`update_star` compares newer extracts with."""
     star = build_star(sources)
-    return publish(spark, root, {**star.tables(), **_held_counts(sources, star.tables())}, check=_require_valid)
+    return publish(spark, root, {**star.tables(), **_counts_of(star)}, check=_require_valid)
 
 
 def _require_valid(tables: Mapping[str, DataFrame]) -> None:
     require_valid_star({n: tables[n] for n in STAR_ORDER})
 
 
+def _counts_of(star: Star) -> dict[str, DataFrame]:
+    """The counted saves and fan-out that the fact of a star just built was derived from."""
+    return {f"interactions.{name}": star.derived(name) for name in ("saves", "fanout")}
+
+
 def _held_counts(sources: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {"interactions.saves": changes.save_counts(sources["user_contents"], dimensions),
-            "interactions.fanout": changes.fanout_counts(sources["content_places"], sources["place_properties"], dimensions)}
+    return {"interactions.saves": save_counts(sources["user_contents"], dimensions),
+            "interactions.fanout": fanout_counts(sources["content_places"], sources["place_properties"], dimensions)}
 
 
 #: Changes beside the fact are merged into a new copy of it once they are more than this share of its rows.
@@ -164,8 +169,8 @@ def update_star(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]
             merge_dimension(before[n], rows(sources[t]), key, name=f"{n}_merge"), n))
         for name, (rows, table, key) in _UPDATED.items()})
     if "interactions.saves" not in paths:
-        fact = {"interactions": build_star(sources, dimensions).interactions, **_held_counts(sources, dimensions)}
-        return publish(spark, root, {**dimensions, **fact}, check=_require_valid)
+        star = build_star(sources, dimensions)
+        return publish(spark, root, {**dimensions, "interactions": star.interactions, **_counts_of(star)}, check=_require_valid)
 
     held = side_by_side({n: (lambda n=n, df=df: work.write(df, n)) for n, df in _held_counts(sources, dimensions).items()})
     saves, fanout = side_by_side({k: (lambda k=k, keys=keys: work.write(changes.signed_difference(

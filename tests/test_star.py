@@ -146,3 +146,24 @@ def test_saves_without_created_at_name_the_column(spark):
     empty = spark.createDataFrame([], "x string")
     with pytest.raises(Err, match="created_at"):
         S.fact_rows(saves, empty, empty, empty, empty, empty, empty)
+
+
+def test_fact_rows_are_numbered_in_order_and_not_shuffled(spark, scratch):
+    # Repeated saves, links and properties, an unknown place and a content without places.
+    write_sources(spark, scratch, fx.tables(
+        users=[fx.user("u1"), fx.user("u2")], contents=[fx.content("c1"), fx.content("c2")],
+        places=[fx.place("p1"), fx.place("p2")], props=[fx.prop(1), fx.prop(2)],
+        saves=[fx.save("u2", "c1"), fx.save("u1", "c2"), fx.save("u1", "c1"), fx.save("u1", "c1"),
+               {**fx.save("u1", "c1"), "created_at": fx.ts(2025, 9, 1)}],
+        links=[fx.link("c1", "p2"), fx.link("c1", "p1"), fx.link("c1", "p1"), fx.link("c1", "gone-place")],
+        carried=[fx.carries("p1", 2), fx.carries("p1", 1)]))
+    t = scan_sources(spark, scratch)
+    dims = S.build_dimensions(t)
+    facts = S.fact_rows(t["user_contents"], t["content_places"], t["place_properties"], dims["users"], dims["content"],
+                        dims["places"], dims["property"])
+    rows = [tuple(r) for r in facts.collect()]
+    key = lambda r: [(v is not None, v) if v is not None else (False,) for v in r[1:]]
+    assert [r[0] for r in sorted(rows)] == list(range(1, 4 * 6 + 2))
+    assert [r[1:] for r in sorted(rows)] == [r[1:] for r in sorted(rows, key=key)]
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("Generate")[0]
