@@ -35,15 +35,24 @@ def engagement_features(star: Star) -> DataFrame:
     own, and a user without saves gets one row of zeros with NULL country.
     """
     places = star.places.select(F.col("id").alias("place_id"), "country_code")
-    f = skew_safe_join(star.interactions, places, "place_id", "left", hot=fact_hot_keys(star, "place_id"))
-    per = f.groupBy(F.col("user_id").alias("id"), "country_code").agg(
-        F.count(F.lit(1)).alias("total_interactions"),
-        F.count_distinct("content_id").alias("distinct_content"),
-        F.count_distinct("property_id").alias("distinct_property"),
-        F.count_distinct("place_id").alias("distinct_places"))
+    group, zero = [F.col("user_id").alias("id"), "country_code"], F.lit(0).cast("long")
+
+    def by_country(kind: str) -> DataFrame:
+        # Rows are shuffled by place before they are grouped, so a task's groups are bounded by its share of the shuffle.
+        rows = skew_safe_join(star.interactions.select("user_id", *{"place_id", kind}), places, "place_id", "left",
+                              hot=fact_hot_keys(star, "place_id"))
+        return rows.groupBy(*group, kind).agg(F.count(F.lit(1)).alias("n")).groupBy("id", "country_code")
+
+    def distinct(kind: str) -> DataFrame:
+        return by_country(kind).agg(F.count(kind).alias(f"distinct_{kind.removesuffix('_id')}"))
+
+    # One plain grouping per count: several distinct counts at once would copy every fact row for each of them.
+    per = by_country("place_id").agg(F.sum("n").alias("total_interactions"), F.count("place_id").alias("distinct_places"))
+    for part in (distinct("content_id"), distinct("property_id")):
+        per = per.unionByName(part, allowMissingColumns=True)
+    per = per.groupBy("id", "country_code").agg(*[F.sum(c).alias(c) for c in FEATURES[:-1]])
     users = star.users.select("id", F.col("source_user_id").alias("user_id"))
     out = users.join(per, "id", "left")
-    zero = F.lit(0).cast("long")
     return out.select("user_id", "country_code",
                       *[F.coalesce(F.col(c), zero).alias(c) for c in
                         ("total_interactions", "distinct_content", "distinct_property", "distinct_places")])

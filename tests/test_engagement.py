@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haunts.plans import engagement as E
+from haunts.plans.star import load_star
 from tests.conftest import data_dir, rows_of, sql_rows
 
 
@@ -64,3 +65,8 @@ def test_level_distribution_arithmetic(spark):
                                       "engagement_level int, prediction int, rows long")
     got = {tuple(r) for r in E.level_distribution(confusion).collect()}
     assert got == {(0, 7, 5), (1, 3, 6), (2, 1, 0)}
+
+
+def test_features_copy_no_fact_rows(spark):
+    star = load_star(spark, data_dir("sf0.001"))
+    assert "Expand" not in E.engagement_features(star)._jdf.queryExecution().executedPlan().toString()
