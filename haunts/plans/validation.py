@@ -24,8 +24,7 @@ from haunts.operators.checks import (
     violating_groups,
     whole_match,
 )
-from haunts.operators.joins import skew_safe_join
-from haunts.session import fresh_dir, side_by_side
+from haunts.session import fresh_dir, materialize, side_by_side
 from haunts.sources.schemas import (
     CATEGORY_TYPES,
     EMAIL_PATTERN,
@@ -117,25 +116,24 @@ def _row_rules(tables: Mapping[str, DataFrame], name: str) -> tuple[DataFrame, l
     flags: dict[str, Column] = {
         "not_null": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]),
     }
-    # duplicate_key: join each key's repeated values back onto the rows.
+    # Only keys are shuffled. The broken ones are written first, so that Spark sees how few they are and
+    # brings them to the rows in place of moving whole rows.
     dup_cols = []
     for i, key in enumerate(spec.keys):
         k = list(key)
-        repeated = (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k]))
+        repeated = (tables[name].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k]))
                     .groupBy(*k).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
                     .select(*k, F.lit(True).alias(f"_dup{i}")))
-        # A group of copies may hold a large share of a table; its rows are salted.
-        df = skew_safe_join(df, repeated, k, "left")
+        df = df.join(materialize(repeated, f"repeated_{name}"), k, "left")
         dup_cols.append(F.coalesce(F.col(f"_dup{i}"), F.lit(False)))
     flags["duplicate_key"] = reduce(lambda a, b: a | b, dup_cols)
     if spec.foreign_keys:
         orphan_cols = []
         for i, (col, parent, pcol) in enumerate(spec.foreign_keys):
-            ids = (tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-                   .select(col, F.lit(True).alias(f"_has{i}")))
-            # One parent may own a large share of the links; its rows are salted.
-            df = skew_safe_join(df, ids, col, "left")
-            orphan_cols.append(F.col(col).isNotNull() & F.col(f"_has{i}").isNull())
+            held = tables[name].select(col).where(F.col(col).isNotNull()).distinct()
+            lost = held.join(tables[parent].select(F.col(pcol).alias(col)), col, "left_anti").withColumn(f"_lost{i}", F.lit(True))
+            df = df.join(materialize(lost, f"orphans_{name}"), col, "left")
+            orphan_cols.append(F.col(f"_lost{i}").isNotNull())
         flags["orphan"] = reduce(lambda a, b: a | b, orphan_cols)
     if name == "users":
         flags["allowed_value"] = fails(F.col("found_us_source").isin(*FOUND_US_SOURCES))

@@ -59,3 +59,11 @@ def test_star_rules_hold_and_catch_planted_defects(spark):
     got = {(r.table_name, r.rule): r.violations for r in V.validate_star(planted).collect()}
     assert got[("users", "unique")] == 2 and got[("users", "gap_free")] == 2
     assert got[("interactions", "foreign_key")] == 1
+
+
+def test_rows_are_flagged_where_they_are_read(spark):
+    from haunts.plans.validation import _row_rules
+    from haunts.sources.tables import scan_sources
+
+    flagged, _ = _row_rules(scan_sources(spark, data_dir("sf0.001")), "user_contents")
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
