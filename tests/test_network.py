@@ -105,3 +105,12 @@ def test_histogram_reads_the_pairs_once(spark):
 
     found = N.similarity_histogram(sims.mapInArrow(counted, sims.schema))
     assert sum(r.pairs for r in found.collect()) == 100 and read.value == 100
+
+
+def test_place_groups_store_no_pairs(spark):
+    from haunts.plans.star import build_star
+    from haunts.sources.tables import scan_sources
+
+    star = build_star(scan_sources(spark, data_dir("sf0.001")))
+    N.place_groups(star)
+    assert not [name for name in star._derived if name.startswith("place_pairs")]
