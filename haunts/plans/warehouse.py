@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.operators.joins import skew_safe_join
+from haunts.operators.joins import flag_listed
 from haunts.operators.numbering import number_rows
 from haunts.plans import changes
 from haunts.plans.star import (STAR_SQL, Star, build_star, content_rows, fact_with_source_ids, fanout_counts, load_star,
@@ -227,34 +227,24 @@ def star_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
     return out
 
 
-def _flagged(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Facts with ``_gone`` set where ``key`` is among ``ids``; rows of keys with large shares are salted."""
-    return skew_safe_join(facts, ids.select(F.col("id").alias(key), F.lit(True).alias("_gone")), key, "left")
-
-
-def _without(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    return _flagged(facts, ids, key).where(F.col("_gone").isNull()).select(facts.columns)
+def _without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    return flag_listed(rows, ids, key, "_gone").where("NOT _gone").drop("_gone")
 
 
 def _cleared(facts: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Facts with ``key`` NULL where it is among ``ids``."""
-    kept = F.when(F.col("_gone").isNull(), F.col(key)).alias(key)
-    return _flagged(facts, ids, key).select([kept if c == key else F.col(c) for c in facts.columns])
+    kept = F.when(~F.col("_gone"), F.col(key)).alias(key)
+    return flag_listed(facts, ids, key, "_gone").select([kept if c == key else F.col(c) for c in facts.columns])
 
 
 def delete_users_cascade(tables: Mapping[str, DataFrame], doomed: DataFrame) -> dict[str, DataFrame]:
     """Remove users ``doomed`` (an ``id`` column) and, by the cascade rule, all their fact rows."""
-    ids = doomed.select("id").distinct()
-    users = tables["users"].join(ids, "id", "left_anti")
-    facts = _without(tables["interactions"], ids, "user_id")
-    return {"users": users, "interactions": facts}
+    return {"users": _without(tables["users"], doomed, "id"), "interactions": _without(tables["interactions"], doomed, "user_id")}
 
 
 def delete_places_set_null(tables: Mapping[str, DataFrame], doomed: DataFrame) -> dict[str, DataFrame]:
     """Remove places ``doomed`` (an ``id`` column) and clear the place key of their fact rows."""
-    ids = doomed.select("id").distinct()
-    places = tables["places"].join(ids, "id", "left_anti")
-    return {"places": places, "interactions": _cleared(tables["interactions"], ids, "place_id")}
+    return {"places": _without(tables["places"], doomed, "id"), "interactions": _cleared(tables["interactions"], doomed, "place_id")}
 
 
 def delete_content_and_properties(tables: Mapping[str, DataFrame], content: DataFrame,
@@ -263,9 +253,7 @@ def delete_content_and_properties(tables: Mapping[str, DataFrame], content: Data
 
     ``content`` and ``properties`` hold the ids to delete in column ``id``.
     """
-    content, properties = content.select("id").distinct(), properties.select("id").distinct()
-    return {"content": tables["content"].join(content, "id", "left_anti"),
-            "property": tables["property"].join(properties, "id", "left_anti"),
+    return {"content": _without(tables["content"], content, "id"), "property": _without(tables["property"], properties, "id"),
             "interactions": _cleared(_without(tables["interactions"], content, "content_id"), properties, "property_id")}
 
 

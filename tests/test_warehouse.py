@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from haunts.operators.joins import flag_listed
 from haunts.plans import warehouse as W
 from haunts.plans.star import dim_users, load_star
 from haunts.sources.sinks import SinkError, latest_version, publish, read_version
@@ -67,6 +68,27 @@ def test_deletes_keep_other_rows(spark):
     assert kept >= star.interactions.where("place_id <= 2 AND property_id IS NOT NULL").count()
 
 
+def test_deletes_leave_the_stored_rows_where_they_are(spark):
+    star = load_star(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = [W.delete_users_cascade(star.tables(), star.users.where("id <= 70")),
+                   W.delete_places_set_null(star.tables(), star.places.where("id <= 70")),
+                   W.delete_content_and_properties(star.tables(), star.content.where("id <= 70"), star.property.where("id <= 70"))]
+        plans = [df._jdf.queryExecution().executedPlan().toString() for tables in changed for df in tables.values()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not any("SortMergeJoin" in p or "ShuffledHashJoin" in p for p in plans)
+
+
+def test_listed_ids_are_found_whatever_their_gaps(spark):
+    rows = spark.createDataFrame([(i,) for i in (None, -65, -64, -1, 0, 1, 63, 64, 65, 128, 2**62)], "k long")
+    ids = spark.createDataFrame([(i,) for i in (None, -65, -1, 0, 63, 63, 64, 2**62)], "id long")
+    found = {r.k for r in flag_listed(rows, ids, "k", "f").where("f").collect()}
+    assert found == {-65, -1, 0, 63, 64, 2**62}
+
+
 def test_merge_dimension_keeps_ids(spark):
     users = spark.read.parquet(f"{data_dir('sf0.01')}/users.parquet")
     old = dim_users(users.where("id < '8'"))
