@@ -43,8 +43,9 @@ def refresh_warehouse(star: Star, target_root: str) -> tuple[str, DataFrame]:
     """Publish the star's five tables as one new version under ``target_root``.
 
     The written tables are checked before the version is committed; a
-    failed check or a stop leaves the previous version in place. Returns
-    the version folder and the rule counts of the check.
+    failed check or a stop leaves the previous version in place. Tables that
+    the star build wrote under ``target_root`` are published where they lie.
+    Returns the version folder and the rule counts of the check.
     """
     spark = star.users.sparkSession
     checked: dict[str, DataFrame] = {}
@@ -52,7 +53,8 @@ def refresh_warehouse(star: Star, target_root: str) -> tuple[str, DataFrame]:
     def check(tables: Mapping[str, DataFrame]) -> None:
         checked["counts"] = require_valid_star(tables)
 
-    version = publish(spark, target_root, star.tables(), check=check)
+    root, stored = star.once("stored", lambda: (None, {}))
+    version = publish(spark, target_root, star.tables() | (stored if root == target_root else {}), check=check)
     return version, checked["counts"]
 
 
@@ -321,7 +323,7 @@ def published(star: Star) -> tuple[str, str, DataFrame]:
     Copies, checks and deletes start from this version and leave it as it is.
     """
     def refresh() -> tuple[str, str, DataFrame]:
-        root = fresh_dir(star.users.sparkSession, "warehouse")
+        root = star.once("stored", lambda: (None, {}))[0] or fresh_dir(star.users.sparkSession, "warehouse")
         return root, *refresh_warehouse(star, root)
 
     return star.once("published", refresh)
@@ -335,7 +337,8 @@ def branch(spark: SparkSession, version: str) -> tuple[str, str]:
 
 def refresh_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the sources, build the star anew and publish it; rows written per table."""
-    version, _ = refresh_warehouse(build_star(scan_sources(spark, source_dir)), fresh_dir(spark, "warehouse"))
+    root = fresh_dir(spark, "warehouse")
+    version, _ = refresh_warehouse(build_star(scan_sources(spark, source_dir), root=root), root)
     return table_counts(spark, version)
 
 

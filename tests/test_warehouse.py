@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from haunts.operators.joins import flag_listed
 from haunts.plans import warehouse as W
-from haunts.plans.star import dim_users, load_star
-from haunts.sources.sinks import SinkError, latest_version, publish, read_version
+from haunts.plans.star import build_star, dim_users, load_star
+from haunts.sources.sinks import SinkError, latest_version, publish, read_version, version_paths
+from haunts.sources.tables import scan_sources
 from tests.conftest import data_dir, rows_of, sql_rows
 
 
@@ -36,6 +37,16 @@ def test_refresh_publishes_complete_versions(spark, scratch):
     assert rows_of(read_version(spark, v2)["users"]) == rows_of(read_version(spark, v1)["users"])
 
 
+def test_a_star_built_for_a_warehouse_is_written_once(spark, scratch):
+    star = build_star(scan_sources(spark, data_dir("sf0.001")), root=scratch)
+    version, _ = W.refresh_warehouse(star, scratch)
+    built = {f.rpartition("/")[0].removeprefix("file://") for df in star.tables().values() for f in df.inputFiles()}
+    assert set(version_paths(spark, version).values()) == built
+    other, _ = W.refresh_warehouse(star, f"{scratch}/other")
+    assert all(path.startswith(other) for path in version_paths(spark, other).values())
+    assert rows_of(W.table_counts(spark, version)) == rows_of(W.table_counts(spark, other))
+
+
 @pytest.mark.parametrize("job,sql", [
     (W.refresh_warehouse_job, W.REFRESH_WAREHOUSE_SQL), (W.import_star_tables_job, W.IMPORT_STAR_TABLES_SQL),
     (W.delete_users_cascade_job, W.DELETE_USERS_CASCADE_SQL),
