@@ -203,13 +203,27 @@ def update_star(spark: SparkSession, root: str, sources: Mapping[str, DataFrame]
     return publish(spark, root, {"interactions": paths["interactions"], **{n: f"{work.path}/{n}" for n in written}})
 
 
+def _ids_agree(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> bool:
+    """Whether no source id has two surrogate ids in the two stars, and no surrogate id two source ids."""
+    def agree(name: str, key: str) -> bool:
+        old, new = before[name].select("id", key), after[name].select(F.col("id").alias("_id"), F.col(key).alias("_key"))
+        moved = old.join(new, F.col(key) == F.col("_key")).where("id <> _id").select("id")
+        reused = old.join(new, F.col("id") == F.col("_id")).where(~F.col(key).eqNullSafe(F.col("_key"))).select("id")
+        return moved.union(reused).isEmpty()
+
+    return all(side_by_side({n: (lambda n=n, key=key: agree(n, key)) for n, (_, _, key) in _UPDATED.items()}).values())
+
+
 def star_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table before and after, and how many only one of the two stars holds.
 
     Rows are compared with source ids in place of surrogate ids. Repeated rows
     count as often as they occur; a changed row counts as removed and as added.
     """
-    facts = {id(t): fact_with_source_ids(Star(**{n: t[n] for n in STAR_ORDER})) for t in (before, after)}
+    # Where both stars number the same things alike, as an update does, the short ids tell fact rows apart as well.
+    alike = _ids_agree(before, after)
+    facts = {id(t): t["interactions"] if alike else fact_with_source_ids(Star(**{n: t[n] for n in STAR_ORDER}))
+             for t in (before, after)}
     counts = []
     for name in STAR_ORDER:
         old, new = ((facts[id(t)] if name == "interactions" else t[name]).drop("id") for t in (before, after))

@@ -129,6 +129,17 @@ def test_update_keeps_ids_and_equals_a_full_refresh(spark, scratch):
                        "interactions": (4, 6, 2, 4)}
 
 
+def test_stars_numbered_alike_are_compared_by_their_own_ids(spark, scratch, monkeypatch):
+    built = star.build_star(scan_sources(spark, write_sources(spark, scratch, small(3)))).tables()
+    fewer = {**built, "interactions": built["interactions"].where("id > 1")}
+    renumbered = {**built, "users": built["users"].withColumn("id", 4 - F.col("id")),
+                  "interactions": built["interactions"].withColumn("user_id", 4 - F.col("user_id"))}
+    facts = lambda old, new: warehouse.star_changes(old, new).where("table_name = 'interactions'").first()[3:]
+    assert facts(built, renumbered) == (0, 0)
+    monkeypatch.setattr(warehouse, "fact_with_source_ids", None)  # not needed where ids agree
+    assert facts(built, fewer) == (1, 0)
+
+
 def test_updates_derive_only_changed_facts(spark, scratch, monkeypatch):
     """Each round leaves other rows of the sources out; after the last one the changes are merged into the fact."""
     sources = scan_sources(spark, data_dir("sf0.001"))
