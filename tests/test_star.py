@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +169,12 @@ def test_fact_rows_are_numbered_in_order_and_not_shuffled(spark, scratch):
     assert [r[1:] for r in sorted(rows)] == [r[1:] for r in sorted(rows, key=key)]
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.partition("Generate")[0]
+
+
+def test_source_ids_are_joined_before_the_fan_out(spark):
+    star = S.load_star(spark, data_dir("sf0.001"))
+    stored = S.Star(star.users, star.content, star.places, star.property, star.interactions)
+    for described in (S.fact_with_source_ids, S.wide_interactions):
+        rows = described(star)
+        assert not any("/interactions/" in f for f in rows.inputFiles())
+        assert Counter(map(str, rows.collect())) == Counter(map(str, described(stored).collect()))
