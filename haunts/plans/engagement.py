@@ -17,8 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haunts.operators.joins import skew_safe_join
-from haunts.plans.star import STAR_SQL, Star, fact_hot_keys, load_star
+from haunts.operators.joins import skew_safe_join, task_count
+from haunts.plans.star import FACTS_PER_TASK, STAR_SQL, Star, fact_hot_keys, load_star
 from haunts.session import fresh_dir, materialize
 
 PROBABILITIES = (0.33, 0.66)
@@ -35,12 +35,13 @@ def engagement_features(star: Star) -> DataFrame:
     own, and a user without saves gets one row of zeros with NULL country.
     """
     places = star.places.select(F.col("id").alias("place_id"), "country_code")
+    tasks = task_count(star.interactions, FACTS_PER_TASK)
     group, zero = [F.col("user_id").alias("id"), "country_code"], F.lit(0).cast("long")
 
     def by_country(kind: str) -> DataFrame:
         # Rows are shuffled by place before they are grouped, so a task's groups are bounded by its share of the shuffle.
         rows = skew_safe_join(star.interactions.select("user_id", *{"place_id", kind}), places, "place_id", "left",
-                              hot=fact_hot_keys(star, "place_id"))
+                              hot=fact_hot_keys(star, "place_id"), partitions=tasks)
         return rows.groupBy(*group, kind).agg(F.count(F.lit(1)).alias("n")).groupBy("id", "country_code")
 
     def distinct(kind: str) -> DataFrame:
