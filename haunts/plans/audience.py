@@ -13,8 +13,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.operators.joins import skew_safe_join
-from haunts.plans.star import Star, fact_hot_keys, load_star
+from haunts.operators.joins import skew_safe_join, task_count
+from haunts.plans.star import FACTS_PER_TASK, Star, fact_hot_keys, load_star
 from haunts.session import Workspace
 
 CLUSTERS = 5
@@ -32,8 +32,10 @@ def saved_kinds(star: Star) -> DataFrame:
     content = star.content.select(F.col("id").alias("content_id"), "platform")
     places = star.places.select(F.col("id").alias("place_id"), "country_code")
     properties = star.property.select(F.col("id").alias("property_id"), "category_type")
-    facts = star.interactions.select("user_id", "content_id", "place_id", "property_id").join(content, "content_id")
-    facts = skew_safe_join(facts, places, "place_id", "left", hot=fact_hot_keys(star, "place_id"))
+    tasks = task_count(star.interactions, FACTS_PER_TASK)
+    facts = star.interactions.select("user_id", "content_id", "place_id", "property_id")
+    facts = facts.repartition(tasks, "content_id").join(content, "content_id")
+    facts = skew_safe_join(facts, places, "place_id", "left", hot=fact_hot_keys(star, "place_id"), partitions=tasks)
     return facts.join(properties, "property_id", "left").groupBy("user_id", *TASTE).agg(
         F.count(F.lit(1)).cast("double").alias("n"))
 
